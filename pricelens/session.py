@@ -26,7 +26,8 @@ def build_session(master: str | None = None, app_name: str = "pricelens",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_DEFAULTS, "spark.ui.enabled": "false", **(extra or {})}.items():
+    fixed = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    for key, value in {**SESSION_DEFAULTS, **fixed, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
