@@ -102,8 +102,16 @@ def _signed_terms(sale_types=SALE_TYPES, return_types=RETURN_TYPES) -> dict:
 
 
 def _net(df: DataFrame) -> DataFrame:
-    return (df.withColumn("net_qty", (F.col("p_qty") - F.col("m_qty")).cast(T.DecimalType(38, 3)))
-            .withColumn("net_revenue", (F.col("p_rev") - F.col("m_rev")).cast(T.DecimalType(38, 7))))
+    """Net = sales minus returns, exactly.
+
+    Both sides are narrowed to 37 digits first: subtracting two 38-digit
+    decimals would make Spark drop a decimal place to fit the result.
+    """
+    def diff(p, m, scale):
+        narrow = T.DecimalType(37, scale)
+        return (F.col(p).cast(narrow) - F.col(m).cast(narrow)).cast(T.DecimalType(38, scale))
+    return (df.withColumn("net_qty", diff("p_qty", "m_qty", 3))
+            .withColumn("net_revenue", diff("p_rev", "m_rev", 7)))
 
 
 def net_sales(facts: DataFrame, sale_types=SALE_TYPES, return_types=RETURN_TYPES) -> DataFrame:
