@@ -125,7 +125,9 @@ def backfill_own_offers(listings: DataFrame, parsed: DataFrame, own_code: str) -
     Only product pages with at least one offer table qualify; the row is made
     even when the search gives no price.
     """
-    has_own = F.exists("offers", lambda o: C.parse_shop(o["onclick"]) == F.lit(own_code))
+    # NULL-safe: an offer without a readable shop must count as "not own",
+    # not turn the whole test into NULL.
+    has_own = F.exists("offers", lambda o: C.parse_shop(o["onclick"]).eqNullSafe(F.lit(own_code)))
     pages = (X.offer_pages(parsed).where((F.col("n_tables") >= 1) & ~has_own)
              .select("run_date", "url"))
     rows = listings.join(pages, ["run_date", "url"], "left_semi")
