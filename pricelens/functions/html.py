@@ -1,7 +1,6 @@
 """Lenient HTML reading for stored crawl pages.
 
-Pages are parsed with the standard library's ``html.parser`` into a small
-element tree that follows the browser rules that matter for these pages:
+Pages are tokenized with one regular expression into a small element tree that follows the browser rules that matter for these pages:
 void elements, table cells and rows closed by the next cell or row, list
 items closed by the next item, and entities decoded in text and attributes.
 Comments never become elements, and script or style bodies stay text.
@@ -16,7 +15,8 @@ Everything here is plain Python that runs inside Spark tasks (see
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
+import re
+from html import unescape
 
 VOID_TAGS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
@@ -81,9 +81,38 @@ class Element:
         return "".join(out)
 
 
-class _TreeBuilder(HTMLParser):
+# One pass over the markup: comments (an unclosed one runs to the end),
+# declarations and processing instructions, and start or end tags whose
+# attribute text may hold quoted '>' characters. Everything between matches
+# is text. A tag cut off by the end of the page is left as text.
+_TOKEN = re.compile(
+    r"<!--(.*?)(?:-->|\Z)"
+    r"|<(/?)([a-zA-Z][^\t\n\r\f />\x00]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<![^>]*>|<\?[^>]*>",
+    re.S)
+_ATTR = re.compile(r"([^\s/>=][^\s/>=]*)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]*))?")
+RAW_TEXT_TAGS = ("script", "style")
+# Script and style bodies are text up to their own end tag.
+_RAW_END = {t: re.compile(rf"</{t}[\s/>]", re.I) for t in RAW_TEXT_TAGS}
+
+
+def _attrs(text: str) -> dict:
+    seen: dict = {}
+    for m in _ATTR.finditer(text):
+        name = m.group(1).lower()
+        if name in seen:
+            continue
+        value = m.group(2)
+        if value is None:
+            value = ""
+        elif value[:1] in ("'", '"'):
+            value = value[1:-1]
+        seen[name] = unescape(value) if "&" in value else value
+    return seen
+
+
+class _TreeBuilder:
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
         self.stack: list[Element] = [self.root]
         self.all: list[Element] = []
@@ -92,6 +121,8 @@ class _TreeBuilder(HTMLParser):
     def _append_text(self, text: str) -> None:
         if not text:
             return
+        if "&" in text:
+            text = unescape(text)
         parent = self.stack[-1]
         if parent.children and isinstance(parent.children[-1], str):
             parent.children[-1] += text
@@ -134,43 +165,58 @@ class _TreeBuilder(HTMLParser):
             if j > 0:
                 self._pop_to(j)
 
-    # -- parser callbacks ----------------------------------------------
-    def handle_starttag(self, tag, attrs):
+    def start(self, tag: str, attrs: dict) -> None:
         self._close_implied(tag)
-        seen: dict = {}
-        for name, value in attrs:
-            if name not in seen:
-                seen[name] = value if value is not None else ""
         parent = self.stack[-1]
-        el = Element(tag, seen, parent)
+        el = Element(tag, attrs, parent)
         parent.children.append(el)
         self.all.append(el)
         if tag not in VOID_TAGS:
             self.stack.append(el)
 
-    def handle_startendtag(self, tag, attrs):
-        # A browser ignores the self-closing flag on non-void elements.
-        self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag):
+    def end(self, tag: str) -> None:
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 self._pop_to(i)
                 return
 
-    def handle_data(self, data):
-        self._append_text(data)
-
-    def handle_comment(self, data):
+    def comment(self) -> None:
         # A comment ends the current text node but adds no text.
-        parent = self.stack[-1]
-        parent.children.append(_COMMENT)
+        self.stack[-1].children.append(_COMMENT)
+
+    def feed(self, html: str) -> None:
+        pos = 0
+        n = len(html)
+        while pos < n:
+            m = _TOKEN.search(html, pos)
+            if m is None:
+                self._append_text(html[pos:])
+                break
+            if m.start() > pos:
+                self._append_text(html[pos:m.start()])
+            pos = m.end()
+            name = m.group(3)
+            if name is None:
+                if m.group(1) is not None:
+                    self.comment()
+                continue
+            tag = name.lower()
+            if m.group(2):
+                self.end(tag)
+                continue
+            self.start(tag, _attrs(m.group(4)) if m.group(4) else {})
+            if tag in RAW_TEXT_TAGS:
+                close = _RAW_END[tag].search(html, pos)
+                stop = n if close is None else close.start()
+                self._append_text_raw(html[pos:stop])
+                pos = stop
+
+    def _append_text_raw(self, text: str) -> None:
+        if text:
+            parent = self.stack[-1]
+            parent.children.append(text)
 
     def finish(self) -> Element:
-        try:
-            self.close()
-        except Exception:  # an unparsable tail is dropped, as a browser would
-            pass
         for el in self.stack[1:]:
             el.complete = False
         self.stack = [self.root]
@@ -187,10 +233,7 @@ _COMMENT = _Comment("")
 def parse(html: str) -> tuple[Element, list[Element]]:
     """Parse a page; return the document node and all elements in document order."""
     builder = _TreeBuilder()
-    try:
-        builder.feed(html)
-    except Exception:  # a malformed tail must not fail the whole page
-        pass
+    builder.feed(html)
     root = builder.finish()
     return root, builder.all
 
