@@ -27,6 +27,9 @@ def row_number_by(df: DataFrame, order: list[Column], partition: list[str] | Non
     """
     partition = list(partition or [])
     keys = [F.col(c).asc_nulls_first() for c in partition] + list(order)
+    # The range sort first samples its input, then reads it again: store the
+    # input so its plan runs once, not once per pass.
+    df = materialize(df)
     tagged = df.orderBy(*keys).withColumn("_rid", F.monotonically_increasing_id())
     # The ids must be read back identically by both branches below.
     tagged = materialize(tagged)
