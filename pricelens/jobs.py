@@ -387,6 +387,11 @@ def shop_price_index(spark, source_dir):
     return _one_run(trends.shop_price_index(pw.wide, pw.shops))
 
 
+def price_dispersion(spark, source_dir):
+    pw = _all_runs(spark, source_dir)
+    return trends.price_dispersion(pw.wide, pw.shops)
+
+
 def price_history(spark, source_dir):
     pw = _all_runs(spark, source_dir)
     return trends.price_history(pw.wide, pw.shops).select(
@@ -472,6 +477,12 @@ def net_sales(spark, source_dir):
     return sales.net_sales(facts, settings.sale_types, settings.return_types)
 
 
+def weekly_net_sales(spark, source_dir):
+    src, settings, ledger = _ledger(spark, source_dir)
+    facts = sales.join_sales(ledger, src.products, src.operation_types, src.partners)
+    return sales.weekly_net_sales(facts, settings.sale_types, settings.return_types)
+
+
 def ytd_net_sales(spark, source_dir):
     src, settings, ledger = _ledger(spark, source_dir)
     facts = sales.join_sales(ledger, src.products, src.operation_types, src.partners)

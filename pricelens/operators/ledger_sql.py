@@ -57,6 +57,15 @@ WITH facts AS ({SALES_FACTS_SQL})
 SELECT {_NET_COLUMNS} FROM facts GROUP BY product_id
 """
 
+WEEKLY_NET_SALES_SQL = f"""
+WITH facts AS ({SALES_FACTS_SQL}), net AS (
+  SELECT {_NET_COLUMNS}, CAST(date_trunc('week', op_date) AS DATE) AS week_start
+  FROM facts WHERE op_date IS NOT NULL
+  GROUP BY product_id, CAST(date_trunc('week', op_date) AS DATE)
+)
+SELECT product_id, sku, name, week_start, net_qty, net_revenue FROM net
+"""
+
 YEAR_TO_DATE_OPERATIONS_SQL = f"""
 WITH cur_ops AS ({CURRENT_OPERATIONS_SQL})
 SELECT op_id, op_type_id, partner_id, op_date, entered_at FROM cur_ops

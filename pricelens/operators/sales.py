@@ -123,6 +123,24 @@ def net_sales(facts: DataFrame, sale_types=SALE_TYPES, return_types=RETURN_TYPES
     return _net(sums).select("product_id", "sku", "name", "net_qty", "net_revenue")
 
 
+def weekly_net_sales(facts: DataFrame, sale_types=SALE_TYPES,
+                     return_types=RETURN_TYPES) -> DataFrame:
+    """Net quantity and revenue per product and calendar week (weeks start on Monday).
+
+    The sales side of the weekly price watch: set next to a product's price
+    history it shows whether a price move changed what the product sells.
+    One aggregate, combined map-side per task before the shuffle.
+    """
+    terms = _signed_terms(sale_types, return_types)
+    week = F.date_trunc("week", F.col("op_date")).cast(T.DateType()).alias("week_start")
+    sums = (facts.where(F.col("op_date").isNotNull())
+            .groupBy("product_id", week)
+            .agg(F.first("sku").alias("sku"), F.first("name").alias("name"),
+                 *[F.sum(t).alias(k) for k, t in terms.items()]))
+    return _net(sums).select("product_id", "sku", "name", "week_start", "net_qty",
+                             "net_revenue")
+
+
 def filter_year_to_date(operations: DataFrame, as_of) -> DataFrame:
     """Operations from 1 January of the as-of year up to the as-of date at 00:00, inclusive."""
     start = F.lit(f"{as_of.year}-01-01 00:00:00").cast(T.TimestampNTZType())

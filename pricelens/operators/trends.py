@@ -55,6 +55,23 @@ def shop_price_index(wide: DataFrame, shops: ShopDirectory) -> DataFrame:
                  F.count(F.when(F.col("price") < F.col("own"), F.lit(1))).alias("cheaper")))
 
 
+def price_dispersion(wide: DataFrame, shops: ShopDirectory) -> DataFrame:
+    """Per run and product: how many shops quote a price, the lowest and highest, and the spread.
+
+    ``spread_pct`` is (highest - lowest) / lowest x 100 to two places, NULL
+    when the lowest price is not positive. A wide spread marks a product
+    whose market price is unsettled (or a shop's pricing error). Computed
+    row by row on the price matrix, so it adds no shuffle.
+    """
+    cols = [c for _, c in compare.price_columns(shops)]
+    prices = F.filter(F.array(*cols), lambda p: p.isNotNull())
+    lowest = cols[0] if len(cols) == 1 else F.least(*cols)
+    highest = cols[0] if len(cols) == 1 else F.greatest(*cols)
+    spread = F.when(lowest > 0, F.bround((highest - lowest) / lowest * F.lit(100), 2))
+    return wide.select(*PRODUCT, F.size(prices).alias("shops"), lowest.alias("lowest"),
+                       highest.alias("highest"), spread.alias("spread_pct"))
+
+
 def price_history(wide: DataFrame, shops: ShopDirectory) -> DataFrame:
     """Each observed price with the same shop's previous observed price for the product.
 

@@ -96,3 +96,23 @@ def test_refreshed_own_price_changes_flags_not_gap(spark, wide, shops):
     assert flags["cheapest_shops"] == ["charlie"]
     gap = compare.with_gap(refreshed, shops, own_price=F.col("refreshed")).first()["gap_pct"]
     assert gap == -15.38
+
+
+def test_price_dispersion_matches_plain_python(wide, shops):
+    from decimal import ROUND_HALF_EVEN
+
+    from pricelens.operators import trends
+
+    got = {r["title"]: (r["shops"], r["lowest"], r["highest"], r["spread_pct"])
+           for r in trends.price_dispersion(wide, shops).collect()}
+    want = {}
+    for case, (prices, *_rest) in CASES.items():
+        quoted = [p for p in prices if p is not MISSING and p is not None]
+        lo, hi = (min(quoted), max(quoted)) if quoted else (None, None)
+        spread = None
+        if lo is not None and lo > 0:
+            spread = ((hi - lo) / lo * 100).quantize(D("0.01"), rounding=ROUND_HALF_EVEN)
+        want[case] = (len(quoted), lo, hi, spread)
+    assert got == want
+    assert got["all_null"] == (0, None, None, None)
+    assert got["own_zero"][3] is None

@@ -96,6 +96,7 @@ LEDGER = ["operations", "operation_lines", "products", "partners", "operation_ty
     ("ledger_load", ledger_sql.LEDGER_LOAD_SQL),
     ("join_sales", ledger_sql.SALES_FACTS_SQL),
     ("net_sales", ledger_sql.NET_SALES_SQL),
+    ("weekly_net_sales", ledger_sql.WEEKLY_NET_SALES_SQL),
     ("ytd_net_sales", ledger_sql.YTD_NET_SALES_SQL),
     ("filter_year_to_date", ledger_sql.YEAR_TO_DATE_OPERATIONS_SQL),
     ("scan_warehouse", ledger_sql.WAREHOUSE_RANGE_SQL),
