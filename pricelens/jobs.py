@@ -451,7 +451,8 @@ def _ledger(spark, source_dir):
 
 def ledger_load(spark, source_dir):
     """Current ledger; stores current operations, current lines and the quarantine."""
-    src, _, ledger = _ledger(spark, source_dir)
+    src, _ = _setup(spark, source_dir)
+    ledger = sales.ledger_load(src.operations, src.operation_lines, src.products, keep=True)
     out = _output_dir(spark, "ledger")
     ledger.operations.write.parquet(f"{out}/operations")
     ledger.lines.write.parquet(f"{out}/lines")

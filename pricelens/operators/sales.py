@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricelens.session import materialize
 from pricelens.settings import RETURN_TYPES, SALE_TYPES
 
 VERSION_ORDER = ("entered_at", "op_type_id", "op_date", "partner_id")
@@ -51,17 +52,30 @@ def current_lines(lines: DataFrame) -> DataFrame:
             .select("op_id", "line_no", "l.product_id", "l.qty", "l.unit_net_price"))
 
 
-def ledger_load(operations: DataFrame, lines: DataFrame, products: DataFrame) -> Ledger:
+def ledger_load(operations: DataFrame, lines: DataFrame, products: DataFrame,
+                keep: bool = False) -> Ledger:
+    """Current operations and lines, and the quarantine of lines that point nowhere.
+
+    Each current line is checked once and tagged with its reason (NULL when
+    both ends are known); the current lines and the quarantine are the two
+    halves of that one table. With ``keep`` the current operations and the
+    tagged lines are stored first, so writing all three outputs runs each
+    de-duplication shuffle once instead of once per output.
+    """
     ops = current_operations(operations)
+    if keep:
+        ops = materialize(ops)
     dedup = current_lines(lines)
-    op_ids = ops.select("op_id")
-    product_ids = products.select("product_id").distinct()
-    known_op = dedup.join(op_ids, "op_id", "left_semi")
-    no_op = dedup.join(op_ids, "op_id", "left_anti").withColumn("reason", F.lit("no_operation"))
-    good = known_op.join(product_ids, "product_id", "left_semi").select(dedup.columns)
-    no_product = (known_op.join(product_ids, "product_id", "left_anti")
-                  .withColumn("reason", F.lit("no_product")))
-    quarantine = no_op.unionByName(no_product.select(no_op.columns))
+    known_op = ops.select("op_id", F.lit(True).alias("_op"))
+    known_product = products.select("product_id").distinct().withColumn("_product", F.lit(True))
+    reason = (F.when(F.col("_op").isNull(), F.lit("no_operation"))
+              .when(F.col("_product").isNull(), F.lit("no_product")))
+    tagged = (dedup.join(known_op, "op_id", "left").join(known_product, "product_id", "left")
+              .select(*dedup.columns, reason.alias("reason")))
+    if keep:
+        tagged = materialize(tagged)
+    good = tagged.where(F.col("reason").isNull()).select(*dedup.columns)
+    quarantine = tagged.where(F.col("reason").isNotNull())
     counts = good.groupBy("op_id").agg(F.count(F.lit(1)).alias("lines"))
     summary = (ops.join(counts, "op_id", "left")
                .withColumn("lines", F.coalesce(F.col("lines"), F.lit(0)).cast("long")))
