@@ -2,11 +2,9 @@
 
 Pages are nodes; a shared key (same manufacturer and title in one run, or the
 same supplier code for their titles in one run) links them. Components are
-found by alternating minimum-label propagation on the page-key bipartite
-graph: each key takes the smallest label of its pages, each page the smallest
-label of its keys, until nothing changes. Every round is two aggregates with
-map-side combining, so a key shared by a huge number of pages is reduced
-across tasks; each round is checkpointed to keep the lineage short.
+found with alternating large-star and small-star steps on the page-key graph
+(see ``connected_components``); each step is written to the checkpoint folder
+to keep the lineage short.
 """
 
 from __future__ import annotations
@@ -14,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.session import materialize
+from pricelens.session import store
 
 
 def page_keys(listings: DataFrame, skus: DataFrame) -> DataFrame:
@@ -30,24 +28,57 @@ def page_keys(listings: DataFrame, skus: DataFrame) -> DataFrame:
     return by_title.unionByName(by_sku).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(url, group_id) where group_id is the smallest url of the url's component."""
-    labels = materialize(edges.select("url").distinct().withColumn("label", F.col("url")))
-    edges = materialize(edges)
-    for _ in range(max_rounds):
-        key_label = (edges.join(labels, "url").groupBy("key")
-                     .agg(F.min("label").alias("klabel")))
-        proposed = (edges.join(key_label, "key").groupBy("url")
-                    .agg(F.min("klabel").alias("new_label")))
-        updated = (labels.join(proposed, "url", "left")
-                   .select("url", F.least(F.col("label"),
-                                          F.coalesce("new_label", F.col("label"))).alias("label"),
-                           (F.col("new_label") < F.col("label")).alias("changed")))
-        updated = materialize(updated)
-        if updated.where(F.col("changed")).limit(1).count() == 0:
-            return updated.select("url", F.col("label").alias("group_id"))
-        labels = updated.select("url", "label")
-    raise RuntimeError("component labels did not converge")
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a node to the node's smallest neighbour (or itself)."""
+    both = _both_ways(edges)
+    low = both.groupBy("a").agg(F.min("b").alias("m")).select(
+        "a", F.least(F.col("a"), F.col("m")).alias("m"))
+    return (both.where(F.col("b") > F.col("a")).join(low, "a")
+            .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of those neighbours."""
+    smaller = _both_ways(edges).where(F.col("b") < F.col("a"))
+    low = smaller.groupBy("a").agg(F.min("b").alias("m"))
+    neighbours = (smaller.join(low, "a").where(F.col("b") != F.col("m"))
+                  .select(F.col("b").alias("a"), F.col("m").alias("b")))
+    return neighbours.unionByName(low.select("a", F.col("m").alias("b"))).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(url, group_id) where group_id is the smallest url of the url's component.
+
+    Pages and keys become nodes of one graph (pages sort before keys, so a
+    component's smallest node is a page). Large-star and small-star steps
+    alternate until the edge set no longer changes (Kiveris et al., 2014,
+    "Connected Components in MapReduce and Beyond"); the graph is then one
+    star per component around its smallest node, reached in a number of
+    rounds that grows with the logarithm of the component size, not its
+    diameter. Every step is an aggregate with map-side combining and a join
+    on the node, so a key shared by a huge number of pages is spread over
+    tasks (adaptive execution splits its skewed join partition).
+    """
+    nodes = edges.select(F.concat(F.lit("0"), F.col("url")).alias("a"),
+                         F.concat(F.lit("1"), F.col("key")).alias("b"))
+    current = store(nodes.distinct(), "edges")
+    while True:
+        star = store(_small_star(store(_large_star(current), "edges")), "edges")
+        same = (star.exceptAll(current).limit(1).count() == 0
+                and current.exceptAll(star).limit(1).count() == 0)
+        current = star
+        if same:
+            break
+    pages = nodes.select("a").distinct()
+    centre = current.groupBy("a").agg(F.min("b").alias("label"))
+    labelled = pages.join(centre, "a", "left").select(
+        F.expr("substring(a, 2)").alias("url"),
+        F.expr("substring(coalesce(label, a), 2)").alias("group_id"))
+    return labelled
 
 
 def product_identity_groups(listings: DataFrame, skus: DataFrame) -> DataFrame:

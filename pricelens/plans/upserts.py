@@ -151,7 +151,12 @@ def upsert_operations(table: VersionedTable, operations: DataFrame,
     applied = 0
     while start <= bounds["hi"]:
         end = min(start + dt.timedelta(days=days_per_batch - 1), bounds["hi"])
-        rows = operations.where((day >= F.lit(start)) & (day <= F.lit(end)))
+        # A plain range on the stored column, so each batch's scan skips
+        # row groups outside its days instead of reading the whole table.
+        lo = F.lit(dt.datetime.combine(start, dt.time())).cast(T.TimestampNTZType())
+        hi = F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())).cast(
+            T.TimestampNTZType())
+        rows = operations.where((F.col("entered_at") >= lo) & (F.col("entered_at") < hi))
         state = merge_operations(table.current(), rows)
         batch += 1
         table.commit(state, batch, end.isoformat())

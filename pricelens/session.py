@@ -78,3 +78,17 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint root and continue from the files.
+
+    For iterative jobs: a ``checkpoint()`` copy keeps the size estimate of
+    the plan it replaced, and joins multiply estimates, so a loop of joins
+    over checkpoints carries ever larger estimates from round to round. A
+    written table is estimated by its file size.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
