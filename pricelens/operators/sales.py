@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -162,17 +162,38 @@ def filter_year_to_date(operations: DataFrame, as_of) -> DataFrame:
     return operations.where((F.col("op_date") >= start) & (F.col("op_date") <= end))
 
 
+MAX_RUNS = 100_000
+
+
 def net_sales_as_of(facts: DataFrame, as_of_dates: DataFrame,
                     sale_types=SALE_TYPES, return_types=RETURN_TYPES) -> DataFrame:
     """Year-to-date net sales per product for every run in ``as_of_dates(run_date, as_of)``.
 
-    Facts are first summed per (product, day, at-midnight) so the window
-    bounds can be applied to those daily sums: the year starts on 1 January
-    and the last day counts only its operations at exactly 00:00. The daily
-    table is far smaller than the lines, and the date list (one row per run)
-    is broadcast.
+    A run's window starts on 1 January of its as-of year and ends on the
+    as-of day, of which only operations at exactly 00:00 count. The work
+    stays proportional to the ledger plus the output:
+
+    1. facts are summed per (product, day, at midnight);
+    2. each daily sum goes to the earliest window end that covers it (the
+       distinct as-of dates, one per run, are a checked-size constant list)
+       and is summed per (product, end);
+    3. a running sum per (product, year) over those ends gives each end's
+       year-to-date total, and each total is spread over the ends up to the
+       product's next end, so a product gets one row per run it has sales in
+       the year before, and no daily row is copied once per run.
     """
+    runs = as_of_dates.select("run_date", "as_of").distinct()
+    listed = runs.limit(MAX_RUNS + 1).collect()
+    if len(listed) > MAX_RUNS:
+        raise ValueError(f"more than {MAX_RUNS} runs in one year-to-date computation")
+    ends = sorted({r["as_of"] for r in listed if r["as_of"] is not None})
     terms = _signed_terms(sale_types, return_types)
+    cols = ["run_date", "product_id", "sku", "name", "net_qty", "net_revenue"]
+    if not ends:
+        empty = facts.select(F.lit(None).cast(T.DateType()).alias("run_date"), "product_id", "sku",
+                             "name", *[F.lit(None).cast(T.DecimalType(38, 0)).alias(k)
+                                       for k in terms]).where(F.lit(False))
+        return _net(empty).select(*cols)
     day = F.to_date(F.col("op_date"))
     daily = (facts.where(F.col("op_date").isNotNull())
              .withColumn("day", day)
@@ -180,15 +201,23 @@ def net_sales_as_of(facts: DataFrame, as_of_dates: DataFrame,
              .groupBy("product_id", "day", "at_midnight")
              .agg(F.first("sku").alias("sku"), F.first("name").alias("name"),
                   *[F.sum(t).alias(k) for k, t in terms.items()]))
-    dates = F.broadcast(as_of_dates.select("run_date", "as_of").distinct())
-    in_window = ((F.year("day") == F.year("as_of"))
-                 & ((F.col("day") < F.col("as_of"))
-                    | ((F.col("day") == F.col("as_of")) & F.col("at_midnight"))))
-    joined = daily.join(dates, in_window)
-    sums = joined.groupBy("run_date", "product_id").agg(
-        F.first("sku").alias("sku"), F.first("name").alias("name"),
-        *[F.sum(k).alias(k) for k in terms])
-    return _net(sums).select("run_date", "product_id", "sku", "name", "net_qty", "net_revenue")
+    all_ends = F.array(*[F.lit(e) for e in ends])
+    covering = F.filter(all_ends, lambda e: (F.year(e) == F.year(F.col("day")))
+                        & ((e > F.col("day")) | ((e == F.col("day")) & F.col("at_midnight"))))
+    by_end = (daily.withColumn("end", F.get(covering, 0)).where(F.col("end").isNotNull())
+              .groupBy("product_id", "end")
+              .agg(F.first("sku").alias("sku"), F.first("name").alias("name"),
+                   *[F.sum(k).alias(k) for k in terms]))
+    year = Window.partitionBy("product_id", F.year("end")).orderBy("end")
+    running = year.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = by_end.select("product_id", "sku", "name", "end",
+                           F.lead("end").over(year).alias("next_end"),
+                           *[F.sum(k).over(running).alias(k) for k in terms])
+    spans = F.filter(all_ends, lambda e: (e >= F.col("end")) & (F.year(e) == F.year(F.col("end")))
+                     & (F.col("next_end").isNull() | (e < F.col("next_end"))))
+    per_end = totals.select("product_id", "sku", "name", F.explode(spans).alias("as_of"),
+                            *terms)
+    return _net(per_end.join(F.broadcast(runs), "as_of")).select(*cols)
 
 
 def revenue_by_sku(net: DataFrame) -> DataFrame:

@@ -127,3 +127,28 @@ def test_scan_pages_matches_sql(spark, sf_dir):
     want = _duck(sf_dir, ["crawl_pages"]).execute(
         f"SELECT page_id FROM ({pages_sql.LATEST_USABLE_PAGES_SQL})").fetchall()
     assert sorted(r[0] for r in got) == sorted(r[0] for r in want)
+
+
+def test_year_to_date_for_every_run_matches_one_filter_per_run(spark, sf_dir):
+    from pricelens.sources.tables import Sources
+
+    src = Sources(spark, sf_dir)
+    ledger = sales.ledger_load(src.operations, src.operation_lines, src.products)
+    facts = sales.join_sales(ledger, src.products, src.operation_types, src.partners)
+    # Runs of the stored crawl plus made-up as-of dates: a new year's day, the
+    # last day of a year and two runs sharing one as-of date.
+    dates = [(r["run_date"], r["run_date"]) for r in
+             src.crawl_pages.select("run_date").distinct().collect()]
+    dates += [(dt.date(2024, 1, 1), dt.date(2024, 1, 1)), (dt.date(2023, 12, 31),
+              dt.date(2023, 12, 31)), (dt.date(2030, 1, 1), dt.date(2024, 3, 1)),
+              (dt.date(2030, 1, 2), dt.date(2024, 3, 1))]
+    runs = spark.createDataFrame(dates, "run_date date, as_of date")
+    got = sales.net_sales_as_of(facts, runs)
+    want = None
+    for run_date, as_of in dates:
+        ops = sales.filter_year_to_date(ledger.operations, as_of).select("op_id")
+        one = sales.net_sales(facts.join(ops, "op_id", "left_semi")).select(
+            F.lit(run_date).alias("run_date"), "*")
+        want = one if want is None else want.unionByName(one)
+    assert _rows(got.collect()) == _rows(want.collect())
+    assert got.count() > 0
