@@ -14,6 +14,7 @@ execution broadcasts after measuring them, or splits as skewed partitions.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -194,6 +195,18 @@ def net_sales_as_of(facts: DataFrame, as_of_dates: DataFrame,
                              "name", *[F.lit(None).cast(T.DecimalType(38, 0)).alias(k)
                                        for k in terms]).where(F.lit(False))
         return _net(empty).select(*cols)
+    if len(ends) == 1:
+        # One window: each fact is in it or not, so filter and sum once.
+        as_of = ends[0]
+        in_window = facts.where(
+            (F.col("op_date") >= F.lit(dt.datetime(as_of.year, 1, 1)).cast(T.TimestampNTZType()))
+            & (F.col("op_date") <= F.lit(dt.datetime.combine(as_of, dt.time()))
+               .cast(T.TimestampNTZType())))
+        sums = (in_window.groupBy("product_id")
+                .agg(F.first("sku").alias("sku"), F.first("name").alias("name"),
+                     *[F.sum(t).alias(k) for k, t in terms.items()])
+                .withColumn("as_of", F.lit(as_of)))
+        return _net(sums.join(F.broadcast(runs), "as_of")).select(*cols)
     day = F.to_date(F.col("op_date"))
     daily = (facts.where(F.col("op_date").isNotNull())
              .withColumn("day", day)
