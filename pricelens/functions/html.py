@@ -36,15 +36,26 @@ class Element:
     merged into one node as in the DOM.
     """
 
-    __slots__ = ("tag", "attrs", "children", "parent", "complete")
+    __slots__ = ("tag", "_attrs", "_attr_text", "children", "parent", "complete")
 
-    def __init__(self, tag: str, attrs: dict, parent: "Element | None"):
+    def __init__(self, tag: str, attrs: dict | str, parent: "Element | None"):
         self.tag = tag
-        self.attrs = attrs
+        # Attributes may be given as their raw text and are then read on first
+        # use: most elements of a page are never asked for one.
+        if isinstance(attrs, str):
+            self._attrs, self._attr_text = None, attrs
+        else:
+            self._attrs, self._attr_text = attrs, ""
         self.children: list = []
         self.parent = parent
         self.complete = True
 
+    @property
+    def attrs(self) -> dict:
+        if self._attrs is None:
+            self._attrs = _attrs(self._attr_text) if self._attr_text else {}
+        return self._attrs
+
     def elements(self, tag: str | None = None) -> list["Element"]:
         """Direct child elements, optionally only those with ``tag``."""
         return [
@@ -165,7 +176,7 @@ class _TreeBuilder:
             if j > 0:
                 self._pop_to(j)
 
-    def start(self, tag: str, attrs: dict) -> None:
+    def start(self, tag: str, attrs: dict | str) -> None:
         self._close_implied(tag)
         parent = self.stack[-1]
         el = Element(tag, attrs, parent)
@@ -204,7 +215,7 @@ class _TreeBuilder:
             if m.group(2):
                 self.end(tag)
                 continue
-            self.start(tag, _attrs(m.group(4)) if m.group(4) else {})
+            self.start(tag, m.group(4) or "")
             if tag in RAW_TEXT_TAGS:
                 close = _RAW_END[tag].search(html, pos)
                 stop = n if close is None else close.start()
