@@ -387,6 +387,11 @@ def shop_price_index(spark, source_dir):
     return _one_run(trends.shop_price_index(pw.wide, pw.shops))
 
 
+def rival_undercut_depth(spark, source_dir):
+    pw = _all_runs(spark, source_dir)
+    return trends.rival_undercut_depth(pw.wide, pw.shops)
+
+
 def price_dispersion(spark, source_dir):
     pw = _all_runs(spark, source_dir)
     return trends.price_dispersion(pw.wide, pw.shops)

@@ -72,6 +72,32 @@ def price_dispersion(wide: DataFrame, shops: ShopDirectory) -> DataFrame:
                        highest.alias("highest"), spread.alias("spread_pct"))
 
 
+def rival_undercut_depth(wide: DataFrame, shops: ShopDirectory,
+                         accuracy: int = 10_000) -> DataFrame:
+    """Per run and rival shop: how often and how deeply it undercuts the own shop.
+
+    Over products priced by both, ``undercut_pct`` is (own - rival) / own x
+    100 where the rival is cheaper. The median is a mergeable quantile sketch
+    (``percentile_approx``), so a rival that prices most of the catalogue is
+    still summarized without holding its products in one task.
+    """
+    own = F.col(f"`{shops.own.name}`")
+    rivals = [s for s in shops.shops if not s.is_own]
+    entries = F.array(*[F.struct(F.lit(s.name).alias("shop"), F.col(f"`{s.name}`").alias("price"))
+                        for s in rivals])
+    pairs = (wide.select("run_date", own.alias("own"), F.explode(entries).alias("e"))
+             .select("run_date", "own", "e.shop", "e.price")
+             .where(F.col("price").isNotNull() & F.col("own").isNotNull() & (F.col("own") > 0)))
+    cut = ((F.col("own").cast("double") - F.col("price").cast("double"))
+           / F.col("own").cast("double") * F.lit(100.0))
+    under = F.when(F.col("price") < F.col("own"), cut)
+    return (pairs.groupBy("run_date", "shop")
+            .agg(F.count(F.lit(1)).alias("pairs"), F.count(under).alias("undercuts"),
+                 F.avg(under).alias("avg_undercut_pct"),
+                 F.percentile_approx(under, 0.5, accuracy).alias("median_undercut_pct"),
+                 F.max(under).alias("max_undercut_pct")))
+
+
 def price_history(wide: DataFrame, shops: ShopDirectory) -> DataFrame:
     """Each observed price with the same shop's previous observed price for the product.
 

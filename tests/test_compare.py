@@ -116,3 +116,32 @@ def test_price_dispersion_matches_plain_python(wide, shops):
     assert got == want
     assert got["all_null"] == (0, None, None, None)
     assert got["own_zero"][3] is None
+
+
+def test_rival_undercut_depth_matches_plain_python(wide, shops):
+    from pricelens.operators import trends
+
+    got = {r["shop"]: r for r in trends.rival_undercut_depth(wide, shops).collect()}
+    by_shop = {}
+    for prices, *_rest in CASES.values():
+        alpha, own, wh_a = prices
+        for name, price in (("alpha", alpha), ("charlie", wh_a)):
+            if price is MISSING or price is None or own is None or own <= 0:
+                continue
+            entry = by_shop.setdefault(name, {"pairs": 0, "cuts": []})
+            entry["pairs"] += 1
+            if price < own:
+                entry["cuts"].append(float((own - price) / own * 100))
+    assert set(got) == set(by_shop)
+    for name, want in by_shop.items():
+        row, cuts = got[name], sorted(want["cuts"])
+        assert (row["pairs"], row["undercuts"]) == (want["pairs"], len(cuts))
+        if cuts:
+            assert abs(row["avg_undercut_pct"] - sum(cuts) / len(cuts)) < 1e-9
+            assert abs(row["max_undercut_pct"] - cuts[-1]) < 1e-9
+            # With fewer values than the sketch's accuracy the median is exact:
+            # the smallest value with at least half of the values at or below it.
+            lower_median = cuts[(len(cuts) + 1) // 2 - 1]
+            assert abs(row["median_undercut_pct"] - lower_median) < 1e-9
+        else:
+            assert row["avg_undercut_pct"] is None
