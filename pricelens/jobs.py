@@ -200,7 +200,8 @@ def price_gap(spark, source_dir):
 
 def flag_cheapest(spark, source_dir):
     pw = _run(spark, source_dir)
-    refreshed = pw.wide.join(pw.enriched.select(*report.PRODUCT, "refreshed"), report.PRODUCT, "left")
+    refreshed = pw.wide.join(pw.refreshed.select(*report.PRODUCT, "refreshed"), report.PRODUCT,
+                             "left")
     return _one_run(compare.flag_cheapest(refreshed, pw.shops, F.col("refreshed")))
 
 
@@ -216,13 +217,13 @@ def attach_revenue(spark, source_dir):
 def refresh_own_price(spark, source_dir):
     pw = _run(spark, source_dir)
     crawled = pw.wide.select(*report.PRODUCT, F.col(f"`{pw.shops.own.name}`").alias("crawled"))
-    return _one_run(pw.enriched.join(crawled, report.PRODUCT)).select(
+    return _one_run(pw.refreshed.join(crawled, report.PRODUCT)).select(
         "manufacturer", "title", "sku", "crawled", "refreshed")
 
 
 def refreshed_gap(spark, source_dir):
     pw = _run(spark, source_dir)
-    both = pw.wide.join(pw.enriched.select(*report.PRODUCT, "refreshed"), report.PRODUCT, "left")
+    both = pw.wide.join(pw.refreshed.select(*report.PRODUCT, "refreshed"), report.PRODUCT, "left")
     both = compare.with_gap(both, pw.shops, tie_rule=pw.settings.tie_rule, name="gap_crawled")
     both = compare.with_gap(both, pw.shops, own_price=F.col("refreshed"),
                             tie_rule=pw.settings.tie_rule, name="gap_refreshed")

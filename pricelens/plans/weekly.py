@@ -100,10 +100,14 @@ class PriceWatch:
     def with_sku(self) -> DataFrame:
         return enrich.attach_sku(self.wide.select(*report.PRODUCT), self.parsed)
 
+    @cached_property
+    def refreshed(self) -> DataFrame:
+        """Products with SKU and the own shop's price looked up by SKU (no sales needed)."""
+        return enrich.refresh_own_price(self.with_sku, self.parsed)
+
     @cached_property
     def enriched(self) -> DataFrame:
-        with_rev = enrich.attach_revenue(self.with_sku, sales.revenue_by_sku(self.ytd))
-        return enrich.refresh_own_price(with_rev, self.parsed)
+        return enrich.attach_revenue(self.refreshed, sales.revenue_by_sku(self.ytd))
 
     @cached_property
     def report(self) -> DataFrame:
