@@ -276,21 +276,22 @@ def order_columns(spark, source_dir):
 
 def sort_report(spark, source_dir):
     pw = _run(spark, source_dir)
-    return report.sort_report(pw.report).select("row_number", "manufacturer", "title", "revenue")
+    return report.sort_report(pw.unranked).select("row_number", "manufacturer", "title",
+                                                  "revenue")
 
 
 def dearer_bestsellers(spark, source_dir):
     pw = _run(spark, source_dir)
-    return _one_run(report.dearer_bestsellers(pw.report)).select(
+    return _one_run(report.dearer_bestsellers(pw.unranked)).select(
         "manufacturer", "pos", "title", "sku", "revenue", "gap_pct", "cheapest_shops")
 
 
 def manufacturer_net_sales(spark, source_dir):
-    return _one_run(report.manufacturer_net_sales(_run(spark, source_dir).report))
+    return _one_run(report.manufacturer_net_sales(_run(spark, source_dir).unranked))
 
 
 def revenue_at_risk(spark, source_dir):
-    return _one_run(report.revenue_at_risk(_run(spark, source_dir).report))
+    return _one_run(report.revenue_at_risk(_run(spark, source_dir).unranked))
 
 
 def combined_report(spark, source_dir):

@@ -109,11 +109,15 @@ class PriceWatch:
     def enriched(self) -> DataFrame:
         return enrich.attach_revenue(self.refreshed, sales.revenue_by_sku(self.ytd))
 
+    @cached_property
+    def unranked(self) -> DataFrame:
+        """Report rows without ``rank``, for jobs that order or aggregate them otherwise."""
+        return report.assemble_report(self.wide, self.enriched, self.shops,
+                                      self.settings.tie_rule)
+
     @cached_property
     def report(self) -> DataFrame:
-        unranked = report.assemble_report(self.wide, self.enriched, self.shops,
-                                          self.settings.tie_rule)
-        return report.rank_report(unranked)
+        return report.rank_report(self.unranked)
 
     def report_table(self) -> DataFrame:
         """Report rows in stored form: ``report_date`` first, then the report columns."""
