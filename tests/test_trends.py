@@ -74,3 +74,32 @@ def test_own_position_changes(watch, spark, sf_dir):
     got = {tuple(r) for r in jobs.own_position_changes(spark, sf_dir).collect()}
     assert got == want
     assert want
+
+
+def test_price_history(watch):
+    pw, rows = watch
+    series = {}
+    for r in rows:
+        for shop, p in _prices(r, pw.shops).items():
+            if p is not None:
+                series.setdefault((r["manufacturer"], r["title"], shop), []).append(
+                    (r["run_date"], p))
+    want = {}
+    for key, points in series.items():
+        points.sort()
+        prev = (None, None)
+        for run_date, p in points:
+            change = None
+            if prev[1] is not None and prev[1] != 0:
+                change = (float(p) - float(prev[1])) / float(prev[1]) * 100.0
+            want[(*key, run_date)] = (p, prev[0], prev[1], change)
+            prev = (run_date, p)
+    got = {}
+    for r in trends.price_history(pw.wide, pw.shops).collect():
+        got[(r["manufacturer"], r["title"], r["shop"], r["run_date"])] = (
+            r["price"], r["prev_run"], r["prev_price"], r["change_pct"])
+    assert got.keys() == want.keys()
+    for key, (price, prev_run, prev_price, change) in want.items():
+        g = got[key]
+        assert g[:3] == (price, prev_run, prev_price)
+        assert (g[3] is None and change is None) or abs(g[3] - change) < 1e-9
