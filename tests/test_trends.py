@@ -103,3 +103,29 @@ def test_price_history(watch):
         g = got[key]
         assert g[:3] == (price, prev_run, prev_price)
         assert (g[3] is None and change is None) or abs(g[3] - change) < 1e-9
+
+
+def test_gap_trend(watch):
+    from pricelens.operators import compare
+
+    pw, _ = watch
+    gaps = compare.price_gap(pw.wide, pw.shops, pw.settings.tie_rule)
+    want = {}
+    for r in gaps.collect():
+        e = want.setdefault((r["run_date"], r["manufacturer"]), [0, 0, 0, 0, 0, []])
+        e[0] += 1
+        g = r["gap_pct"]
+        if g is not None:
+            e[1] += 1
+            e[2] += g > 0
+            e[3] += g == 0
+            e[4] += g < 0
+            e[5].append(g)
+    got = {(r["run_date"], r["manufacturer"]): r for r in trends.gap_trend(gaps).collect()}
+    assert got.keys() == want.keys()
+    for key, (products, with_gap, cheaper, tied, dearer, values) in want.items():
+        r = got[key]
+        assert (r["products"], r["with_gap"], r["own_cheaper"], r["tied"], r["own_dearer"]) == (
+            products, with_gap, cheaper, tied, dearer)
+        mean = sum(values) / len(values) if values else None
+        assert (r["mean_gap"] is None and mean is None) or abs(r["mean_gap"] - mean) < 1e-9
