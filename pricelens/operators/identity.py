@@ -50,34 +50,39 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return neighbours.unionByName(low.select("a", F.col("m").alias("b"))).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """(url, group_id) where group_id is the smallest url of the url's component.
-
-    Pages and keys become nodes of one graph (pages sort before keys, so a
-    component's smallest node is a page). Large-star and small-star steps
-    alternate until the edge set no longer changes (Kiveris et al., 2014,
-    "Connected Components in MapReduce and Beyond"); the graph is then one
-    star per component around its smallest node, reached in a number of
-    rounds that grows with the logarithm of the component size, not its
-    diameter. Every step is an aggregate with map-side combining and a join
-    on the node, so a key shared by a huge number of pages is spread over
-    tasks (adaptive execution splits its skewed join partition).
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """(a, label): for every node above its component's smallest, that smallest node.
+
+    ``edges`` holds pairs (a, b) of any ordered type. Large-star and
+    small-star steps alternate until the edge set no longer changes (Kiveris
+    et al., 2014, "Connected Components in MapReduce and Beyond"); the graph
+    is then one star per component around its smallest node, reached in a
+    number of rounds that grows with the logarithm of the component size, not
+    its diameter. Every step is an aggregate with map-side combining and a
+    join on the node, so a node with a huge number of neighbours is spread
+    over tasks (adaptive execution splits its skewed join partition).
     """
-    nodes = edges.select(F.concat(F.lit("0"), F.col("url")).alias("a"),
-                         F.concat(F.lit("1"), F.col("key")).alias("b"))
-    current = store(nodes.distinct(), "edges")
+    current = store(edges.where(F.col("a") != F.col("b")).distinct(), "edges")
     while True:
         star = store(_small_star(store(_large_star(current), "edges")), "edges")
         same = (star.exceptAll(current).limit(1).count() == 0
                 and current.exceptAll(star).limit(1).count() == 0)
         current = star
         if same:
-            break
-    pages = nodes.select("a").distinct()
-    centre = current.groupBy("a").agg(F.min("b").alias("label"))
-    labelled = pages.join(centre, "a", "left").select(
-        F.expr("substring(a, 2)").alias("url"),
-        F.expr("substring(coalesce(label, a), 2)").alias("group_id"))
+            return current.groupBy("a").agg(F.min("b").alias("label"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(url, group_id) where group_id is the smallest url of the url's component.
+
+    Pages and keys become nodes of one graph; pages sort before keys, so a
+    component's smallest node is a page.
+    """
+    nodes = edges.select(F.concat(F.lit("0"), F.col("url")).alias("a"),
+                         F.concat(F.lit("1"), F.col("key")).alias("b"))
+    labelled = (nodes.select("a").distinct().join(smallest_reachable(nodes), "a", "left")
+                .select(F.expr("substring(a, 2)").alias("url"),
+                        F.expr("substring(coalesce(label, a), 2)").alias("group_id")))
     return labelled
 
 
