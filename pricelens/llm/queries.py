@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.llm import language, near_duplicates, toxicity
+from pricelens.llm import decontaminate, html_text, language, near_duplicates, toxicity
 from pricelens.llm.tables import read_table
 
 
@@ -24,3 +24,15 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents")
     model = toxicity.fit_toxicity(docs, read_table(spark, source_dir, "labels"))
     return toxicity.score_toxicity(docs, model)
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, source_dir, "pages")
+    return html_text.extract_main_text(pages, html_text.fit_weights(pages))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the item and its similarity."""
+    return decontaminate.contaminated(read_table(spark, source_dir, "documents"),
+                                      read_table(spark, source_dir, "benchmark"))

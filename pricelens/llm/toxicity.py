@@ -155,7 +155,7 @@ def fit_curve(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return beta
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000,
                  exceptions: tuple[str, ...] = EXCEPTIONS) -> ToxicityModel:
     """Learn from at most ``sample_rows`` labelled documents outside the held-out part.
 
