@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import language, near_duplicates, toxicity
+from pricelens.llm import decontaminate, language, near_duplicates, packing, toxicity
+from pricelens.llm.queries import tokenizer_file
 from pricelens.llm.tables import read_table
 from pricelens.session import store
 
@@ -31,10 +32,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
     return near_duplicates.keep_one_per_group(docs, near_duplicates.near_duplicate_groups(docs))
 
 
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Documents without a passage of the benchmark; those without doc_id stay."""
+    found = decontaminate.contaminated(docs, read_table(spark, source_dir, "benchmark"))
+    return docs.join(store(found.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(docs.columns)
+
+
+def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Training sequences: a row for each piece of a document, with its token ids."""
+    return packing.pack_documents(docs, tokenizer_file())
+
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("language", keep_known_languages),
     ("near_duplicates", drop_near_duplicates),
+    ("decontamination", drop_benchmark_leaks),
+    ("packing", pack),
 ]
 
 

@@ -2,9 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.llm import decontaminate, html_text, language, near_duplicates, toxicity
+from pricelens.llm import (
+    chat,
+    decontaminate,
+    html_text,
+    language,
+    licenses,
+    near_duplicates,
+    packing,
+    toxicity,
+    vector_search,
+    warc,
+)
 from pricelens.llm.tables import read_table
 
 
@@ -36,3 +49,35 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold a passage of the benchmark, with the item and its similarity."""
     return decontaminate.contaminated(read_table(spark, source_dir, "documents"),
                                       read_table(spark, source_dir, "benchmark"))
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence notices found in the documents."""
+    return licenses.scan_licenses(read_table(spark, source_dir, "documents"))
+
+
+def chat_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The longest form of every logged conversation, rendered for training."""
+    return chat.format_chats(read_table(spark, source_dir, "conversations"))
+
+
+def page_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every web page as read back from the web archives it was written to."""
+    records = warc.archive_pages(read_table(spark, source_dir, "pages"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    pieces = packing.pack_documents(read_table(spark, source_dir, "documents"), tokenizer_file())
+    return packing.with_checksums(pieces)
+
+
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read_table(spark, source_dir, "embeddings")
+    return vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
