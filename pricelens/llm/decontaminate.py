@@ -101,8 +101,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item it holds: doc_id, item_id, similarity, first_word.
 
     Similarity is twice the shared weight over the sum of both weights, of the
-    item's and the best window's five-word shingles; pairs from 0.8 are
-    returned, with the word at which the window starts. Case and punctuation
+    five-word shingles of the item and of the passage that lies under it where
+    both share a shingle; pairs from 0.8 are returned, with the passage's first
+    word. Case and punctuation
     do not matter. Null texts and items of fewer than five words never match.
     Repeated rows give one result row; other columns are ignored. The index is
     broadcast in slices of a bounded number of rows, one scan for each.

@@ -35,8 +35,10 @@ FURNITURE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "em", "font", "i", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-DEFAULT_WEIGHTS = {"word": 1.0, "link word": -0.5, "furniture word": -5.0}
+DEFAULT_WEIGHTS = {"word": 1.0, "link word": -0.5, "furniture word": -5.0, "aside in article": 0.0}
 TAG_WEIGHT = -0.1
+# Furniture inside an article: left out of the text without ending the region.
+ASIDE = "aside in article"
 
 
 def is_furniture(name: str, attributes: str, in_article: bool) -> bool:
@@ -53,14 +55,16 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
         tag = TOKEN.search(page, at)
         text = page[at:tag.start()] if tag else page[at:]
         if text:
-            kind = "furniture word" if skipped else "link word" if links else "word"
+            kind = "link word" if links else "word"
+            if skipped:
+                kind = ASIDE if articles else "furniture word"
             yield kind, text, articles > 0
         if not tag:
             return
         at, name = tag.end(), (tag[2] or "").lower()
         if not name:
             continue
-        closing = bool(tag[1])
+        closing, kind = bool(tag[1]), ASIDE if skipped and articles else f"{tag[1]}{name}"
         if name in RAW and not closing:
             end = re.compile(f"</{re.escape(name)}", re.IGNORECASE).search(page, at)
             at = end.start() if end else len(page)
@@ -74,7 +78,7 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
             skipped = skipped if depth else ""
         elif not closing and name not in VOID and is_furniture(name, tag[3], articles > 0):
             skipped, depth = name, 1
-        yield f"{tag[1]}{name}", "" if name in INLINE else " ", articles > 0
+        yield kind, "" if name in INLINE else " ", articles > 0
 
 
 def learn_weights(pages: list[str]) -> dict[str, float]:
@@ -84,7 +88,7 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
         for kind, text, in_article in tokens(page):
             (inside if in_article else outside)[kind] += len(text.split()) if kind.endswith("word") else 1
     weights = {k: float(np.log((inside[k] + 1) / (outside[k] + 1))) for k in inside | outside}
-    weights |= {k: min(v, TAG_WEIGHT) for k, v in weights.items() if not k.endswith("word")}
+    weights |= {k: min(v, TAG_WEIGHT) for k, v in weights.items() if not k.endswith("word")} | {ASIDE: 0.0}
     learned = DEFAULT_WEIGHTS | weights
     return learned | {"word": max(learned["word"], 0.5), "furniture word": min(learned["furniture word"], -1.0)}
 
@@ -103,7 +107,7 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
             total, start = 0.0, i + 1
         elif total > best:
             best, first, last = total, start, i + 1
-    kept = (html.unescape(t) for kind, t, _ in found[first:last] if kind != "furniture word")
+    kept = (html.unescape(t) for kind, t, _ in found[first:last] if kind not in ("furniture word", ASIDE))
     return " ".join("".join(kept).split())
 
 
