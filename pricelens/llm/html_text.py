@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.llm.tables import bounded_sample
+
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?"""
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)>?""", re.DOTALL)
@@ -114,7 +116,7 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
 def fit_weights(pages: DataFrame, sample_rows: int = 500) -> dict[str, float]:
     """Learn from at most ``sample_rows`` pages that mark their article; default weights without any."""
     labelled = pages.select("page_id", "html").where(F.col("html").rlike("(?i)<(article|main)[ >]"))
-    rows = labelled.orderBy(F.xxhash64("page_id"), "page_id").limit(sample_rows).collect()
+    rows = bounded_sample(labelled, "page_id", sample_rows).collect()
     return learn_weights([r["html"] for r in rows]) if rows else dict(DEFAULT_WEIGHTS)
 
 

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.llm.tables import bounded_sample
 from pricelens.operators.identity import smallest_reachable
 from pricelens.session import store
 
@@ -154,7 +155,7 @@ def close_links(nodes: DataFrame, radius: int) -> DataFrame:
     through it.
     """
     total = nodes.count()
-    sample = nodes.orderBy(F.xxhash64("print")).limit(min(SAMPLE_ROWS, max(1, total // 4)))
+    sample = bounded_sample(nodes, "print", min(SAMPLE_ROWS, max(1, total // 4)))
     seen = np.array([r[0] for r in sample.select("print").collect()], dtype=np.int64).view(np.uint64)
     tree = learn_tree(seen, max(0, int(np.ceil(np.log2(max(1, total / SHARD_ROWS)) / 0.75))))
 

@@ -15,7 +15,17 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
+def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """At most ``limit`` rows chosen by the hash of ``key``, the same ones on every run.
+
+    A threshold on the hash thins large tables out first, so that the tasks
+    together pass on about twice as many rows, however many tasks there are.
+    """
+    share = min(1.0, 2 * limit / max(1, rows.count()))
+    return (rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30)))
+            .orderBy(F.xxhash64(key), key).limit(limit))
+
+
 def training_sample(rows: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` rows of (doc_id, ...), the same ones on every run, held-out rows excluded."""
-    return (rows.where(~held_out(F.col("doc_id")))
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    """At most ``limit`` rows of (doc_id, ...) to learn from, held-out ones excluded."""
+    return bounded_sample(rows.where(~held_out(F.col("doc_id"))), "doc_id", limit)

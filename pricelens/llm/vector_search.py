@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from pricelens.llm.tables import bounded_sample
 from pricelens.session import store
 
 NEIGHBOURS = 20
@@ -156,7 +157,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
                  .where(F.col("copy") <= neighbours + 1).drop("copy"), "vectors")
     squares = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
     total, longest = rows.agg(F.count("*"), F.sqrt(F.max(squares))).first()
-    sample = matrix(rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).toPandas()["embedding"])
+    sample = matrix(bounded_sample(rows, "vec_id", SAMPLE_ROWS).toPandas()["embedding"])
     root = build(lengthened(sample, longest), np.arange(len(sample)), max(2, SHARD_ROWS * len(sample) // total))
 
     asked = queries.select("vec_id", "embedding").where(
