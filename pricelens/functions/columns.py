@@ -17,7 +17,7 @@ from pricelens.schemas import MONEY
 _WS = r"[\s\x{1c}-\x{1f}]"
 _STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
 # A plain decimal number: optional sign, digits, at most one point.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # The shop argument of the click handler, greedy within one line.
 SHOP_PATTERN = r"clickShop\('(.+)'\)"
 NBSP = "\u00a0"

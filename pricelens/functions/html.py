@@ -27,6 +27,8 @@ P_CLOSERS = frozenset(
     "form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
 )
 TABLE_SCOPE = frozenset(("table", "html"))
+CELL_SCOPE = TABLE_SCOPE | {"td", "th", "caption"}
+TABLE_PARTS = frozenset(("table", "tbody", "thead", "tfoot", "tr", "td", "th", "caption"))
 
 
 class Element:
@@ -93,17 +95,18 @@ class Element:
 
 
 # One pass over the markup: comments (an unclosed one runs to the end),
-# declarations and processing instructions, and start or end tags whose
-# attribute text may hold quoted '>' characters. Everything between matches
-# is text. A tag cut off by the end of the page is left as text.
+# declarations and processing instructions, and start or end tags. A quote
+# opens an attribute value only after "=", and may then hold '>' characters.
+# Everything between matches is text. A tag cut off by the end of the page
+# matches without its '>' and is left as text.
 _TOKEN = re.compile(
     r"<!--(.*?)(?:-->|\Z)"
-    r"|<(/?)([a-zA-Z][^\t\n\r\f />\x00]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<(/?)([a-zA-Z][^\t\n\r\f />\x00]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?+)*+)(>?)"
     r"|<![^>]*>|<\?[^>]*>",
     re.S)
 _ATTR = re.compile(r"([^\s/>=][^\s/>=]*)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]*))?")
-RAW_TEXT_TAGS = ("script", "style")
-# Script and style bodies are text up to their own end tag.
+RAW_TEXT_TAGS = ("script", "style", "title", "textarea")
+# Their content is text up to their own end tag.
 _RAW_END = {t: re.compile(rf"</{t}[\s/>]", re.I) for t in RAW_TEXT_TAGS}
 
 
@@ -186,10 +189,11 @@ class _TreeBuilder:
             self.stack.append(el)
 
     def end(self, tag: str) -> None:
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                self._pop_to(i)
-                return
+        """Close the nearest open ``tag``; a stray end tag does not leave its table cell."""
+        border = TABLE_SCOPE if tag in TABLE_PARTS else CELL_SCOPE
+        i = self._find_open((tag,), border)
+        if i > 0:
+            self._pop_to(i)
 
     def comment(self) -> None:
         # A comment ends the current text node but adds no text.
@@ -205,8 +209,11 @@ class _TreeBuilder:
                 break
             if m.start() > pos:
                 self._append_text(html[pos:m.start()])
-            pos = m.end()
             name = m.group(3)
+            if name is not None and not m.group(5):
+                self._append_text(html[m.start():])
+                break
+            pos = m.end()
             if name is None:
                 if m.group(1) is not None:
                     self.comment()

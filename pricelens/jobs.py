@@ -64,9 +64,9 @@ def page_store_ingest(spark, source_dir):
     checked = session.materialize(trends.page_store_ingest(src.crawl_pages))
     out = _output_dir(spark, "page_store")
     checked.where(~F.col("valid")).write.parquet(f"{out}/quarantine")
-    chosen = checked.where(F.col("chosen")).select("page_id", "run_date", "kind", "url")
-    chosen.join(src.crawl_pages.select("page_id", "lookup_key", "fetched_at", "html"),
-                "page_id").write.partitionBy("run_date", "kind").parquet(f"{out}/pages")
+    others = session.store(checked.where(~F.col("chosen")).select("page_id"), "not_chosen")
+    pages = src.crawl_pages.select("page_id", "run_date", "kind", "url", "lookup_key", "fetched_at", "html")
+    pages.join(others, "page_id", "left_anti").write.partitionBy("run_date", "kind").parquet(f"{out}/pages")
     return checked
 
 
@@ -141,7 +141,9 @@ def product_identity_groups(spark, source_dir):
 
 def filter_manufacturers(spark, source_dir):
     pw = _run(spark, source_dir)
-    return offers.filter_manufacturers(pw.parsed, pw.sources.watchlist).select(
+    pages = extract.usable_pages(pw.sources.crawl_pages, ["listing"], pw.run_dates)
+    latest = extract.latest_per_address(pages.select("run_date", "kind", "url", "fetched_at", "page_id", "lookup_key"))
+    return offers.filter_manufacturers(latest, pw.sources.watchlist).select(
         "run_date", F.col("lookup_key").alias("manufacturer"), "url", "page_id")
 
 
@@ -167,7 +169,10 @@ def backfill_own_offers(spark, source_dir):
 
 
 def collect_offers(spark, source_dir):
-    return _one_run(_run(spark, source_dir).offers)
+    """Offer rows of the run; its rejects are stored beside."""
+    pw = _run(spark, source_dir)
+    storage.replace_day(pw.rejects.drop("run_date"), _output_dir(spark, "rejects"), pw.settings.run_date)
+    return _one_run(pw.offers)
 
 
 def alias_shops(spark, source_dir):
@@ -259,7 +264,7 @@ def sku_conflicts(spark, source_dir):
 def lookup_requests(spark, source_dir):
     pw = _run(spark, source_dir)
     return _one_run(trends.lookup_requests(pw.part("pairs"), pw.part("backfill"), pw.with_sku,
-                                           pw.parsed, pw.shops))
+                                           pw.parsed.unionByName(pw.parsed_skus), pw.shops))
 
 
 # -- one run: report ------------------------------------------------------------
@@ -312,7 +317,7 @@ def report_display_export(spark, source_dir):
                        _output_dir(spark, "report_csv"))
     cols = ["manufacturer", "rank", "title", "sku", "revenue", "gap",
             *[s.name for s in pw.shops.presentation_order], "cheapest"]
-    return shown.select(*[F.col(f"`{c}`") for c in cols])
+    return shown.orderBy("manufacturer", "_rank").select(*[F.col(f"`{c}`") for c in cols])
 
 
 def _report_schema(pw: PriceWatch) -> T.StructType:
@@ -335,17 +340,26 @@ def weekly_price_report(spark, source_dir):
     """The weekly run: store the report and rejects of the run date, return the stored rows."""
     pw = _run(spark, source_dir)
     out = _output_dir(spark, "weekly")
-    storage.write_report(pw.report_table(), f"{out}/report")
-    storage.write_rejects(pw.rejects.withColumnRenamed("run_date", "report_date"), f"{out}/rejects")
+    day = pw.settings.run_date
+    storage.replace_report(pw.report_table(), f"{out}/report", day)
+    storage.replace_day(pw.rejects.drop("run_date"), f"{out}/rejects", day)
     stored = storage.read_reports(spark, f"{out}/report", _report_schema(pw), pw.settings.run_date)
     return stored.select(*[F.col(f"`{c}`") for c in _stored_order(pw)])
 
 
+def _store_all_reports(pw: PriceWatch, path: str) -> None:
+    """Store the reports of all runs, date by date."""
+    rows = session.materialize(pw.report_table())
+    days = rows.select("report_date").distinct().orderBy("report_date").collect()
+    for day in [r["report_date"] for r in days]:
+        storage.write_report(rows.where(F.col("report_date") == F.lit(day)), path)
+
+
 def write_report(spark, source_dir):
     """Store every run's report, rerun the delivery date, and read the whole table back."""
     pw = _all_runs(spark, source_dir)
     out = _output_dir(spark, "reports")
-    storage.write_report(pw.report_table(), out)
+    _store_all_reports(pw, out)
     rerun = PriceWatch.single_run(pw.sources, pw.settings, pw.settings.delivery_date)
     storage.write_report(rerun.report_table(), out)
     stored = storage.read_report_table(spark, out, _report_schema(pw))
@@ -353,22 +367,28 @@ def write_report(spark, source_dir):
 
 
 def read_reports(spark, source_dir):
-    """Store the delivery date's reports, then select that day for delivery."""
-    src, settings = _setup(spark, source_dir)
-    pw = PriceWatch.single_run(src, settings, settings.delivery_date)
+    """Store every run's reports, then select the delivery date's."""
+    pw = _all_runs(spark, source_dir)
     out = _output_dir(spark, "reports")
-    storage.write_report(pw.report_table(), out)
-    stored = storage.read_reports(spark, out, _report_schema(pw), settings.delivery_date)
+    _store_all_reports(pw, out)
+    stored = storage.read_reports(spark, out, _report_schema(pw), pw.settings.delivery_date)
     return stored.select("report_date", "manufacturer", "title", "rank", "sku", "revenue",
                          "gap_pct", F.col(f"`{pw.shops.own.name}`"), "own_crawled",
                          "cheapest_shops")
 
 
 def resume_report_run(spark, source_dir, report_path: str):
-    """Finish the run date's report in ``report_path``: only missing partitions are written."""
+    """Finish the run date's report in ``report_path``.
+
+    The watchlist is cut down to manufacturers without a finished partition
+    first, so only their pages are followed and only their rows computed.
+    """
     pw = _run(spark, source_dir)
-    stored = storage.resume_report(spark, report_path, _report_schema(pw), pw.settings.run_date,
-                                   pw.report_table())
+    day, schema = pw.settings.run_date, _report_schema(pw)
+    done = session.store(storage.finished_partitions(spark, report_path, schema, day), "finished")
+    pw.sources.overrides["watchlist"] = pw.sources.watchlist.join(done, "manufacturer", "left_anti")
+    storage.write_report(pw.report_table(), report_path)
+    stored = storage.read_reports(spark, report_path, schema, day)
     return stored.select(*[F.col(f"`{c}`") for c in _stored_order(pw)])
 
 

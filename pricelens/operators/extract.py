@@ -39,14 +39,6 @@ def usable_pages(crawl_pages: DataFrame, kinds=None, run_dates=None) -> DataFram
     return df
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Give the Python pass at least one task per core when the input has few splits."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def latest_per_address(df: DataFrame, keys=("run_date", "kind", "url")) -> DataFrame:
     """Keep, per key, the row with the latest ``fetched_at`` (ties: greatest ``page_id``).
 
@@ -68,7 +60,7 @@ def read_pages(crawl_pages: DataFrame, kinds=None, run_dates=None,
     """
     pages = usable_pages(crawl_pages, kinds, run_dates).select(
         *page_reader.PASS_THROUGH, "html")
-    parsed = _spread(pages).mapInPandas(page_reader.read_page_batches, schemas.PARSED_PAGE)
+    parsed = pages.mapInPandas(page_reader.read_page_batches, schemas.PARSED_PAGE)
     chosen = latest_per_address(parsed)
     return materialize(chosen) if keep else chosen
 

@@ -14,7 +14,6 @@ execution broadcasts after measuring them, or splits as skewed partitions.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -163,74 +162,50 @@ def filter_year_to_date(operations: DataFrame, as_of) -> DataFrame:
     return operations.where((F.col("op_date") >= start) & (F.col("op_date") <= end))
 
 
-MAX_RUNS = 100_000
-
-
 def net_sales_as_of(facts: DataFrame, as_of_dates: DataFrame,
                     sale_types=SALE_TYPES, return_types=RETURN_TYPES) -> DataFrame:
     """Year-to-date net sales per product for every run in ``as_of_dates(run_date, as_of)``.
 
     A run's window starts on 1 January of its as-of year and ends on the
-    as-of day, of which only operations at exactly 00:00 count. The work
-    stays proportional to the ledger plus the output:
-
-    1. facts are summed per (product, day, at midnight);
-    2. each daily sum goes to the earliest window end that covers it (the
-       distinct as-of dates, one per run, are a checked-size constant list)
-       and is summed per (product, end);
-    3. a running sum per (product, year) over those ends gives each end's
-       year-to-date total, and each total is spread over the ends up to the
-       product's next end, so a product gets one row per run it has sales in
-       the year before, and no daily row is copied once per run.
+    as-of day, of which only operations at exactly 00:00 count.
+
+    1. Facts are summed per (product, day, at midnight).
+    2. A calendar, one row per such day, names the earliest window end that
+       covers it; daily sums are joined to it and summed per (product, end).
+    3. A running sum per (product, year) over those ends gives each end's
+       year-to-date total, which holds for all ends before the product's next
+       one. So a product gets one row per run, and no daily row is copied once
+       per run.
     """
     runs = as_of_dates.select("run_date", "as_of").distinct()
-    listed = runs.limit(MAX_RUNS + 1).collect()
-    if len(listed) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} runs in one year-to-date computation")
-    ends = sorted({r["as_of"] for r in listed if r["as_of"] is not None})
+    ends = (runs.where(F.col("as_of").isNotNull()).select(F.col("as_of").alias("end")).distinct()
+            .withColumn("year", F.year("end")))
     terms = _signed_terms(sale_types, return_types)
-    cols = ["run_date", "product_id", "sku", "name", "net_qty", "net_revenue"]
-    if not ends:
-        empty = facts.select(F.lit(None).cast(T.DateType()).alias("run_date"), "product_id", "sku",
-                             "name", *[F.lit(None).cast(T.DecimalType(38, 0)).alias(k)
-                                       for k in terms]).where(F.lit(False))
-        return _net(empty).select(*cols)
-    if len(ends) == 1:
-        # One window: each fact is in it or not, so filter and sum once.
-        as_of = ends[0]
-        in_window = facts.where(
-            (F.col("op_date") >= F.lit(dt.datetime(as_of.year, 1, 1)).cast(T.TimestampNTZType()))
-            & (F.col("op_date") <= F.lit(dt.datetime.combine(as_of, dt.time()))
-               .cast(T.TimestampNTZType())))
-        sums = (in_window.groupBy("product_id")
-                .agg(F.first("sku").alias("sku"), F.first("name").alias("name"),
-                     *[F.sum(t).alias(k) for k, t in terms.items()])
-                .withColumn("as_of", F.lit(as_of)))
-        return _net(sums.join(F.broadcast(runs), "as_of")).select(*cols)
-    day = F.to_date(F.col("op_date"))
     daily = (facts.where(F.col("op_date").isNotNull())
-             .withColumn("day", day)
+             .withColumn("day", F.to_date("op_date"))
              .withColumn("at_midnight", F.col("op_date") == F.col("day").cast(T.TimestampNTZType()))
              .groupBy("product_id", "day", "at_midnight")
              .agg(F.first("sku").alias("sku"), F.first("name").alias("name"),
                   *[F.sum(t).alias(k) for k, t in terms.items()]))
-    all_ends = F.array(*[F.lit(e) for e in ends])
-    covering = F.filter(all_ends, lambda e: (F.year(e) == F.year(F.col("day")))
-                        & ((e > F.col("day")) | ((e == F.col("day")) & F.col("at_midnight"))))
-    by_end = (daily.withColumn("end", F.get(covering, 0)).where(F.col("end").isNotNull())
+    last_day = F.date_add("day", F.when(F.col("at_midnight"), 0).otherwise(1))
+    calendar = (facts.select(F.to_date("op_date").alias("day")).distinct()
+                .withColumn("at_midnight", F.explode(F.array(F.lit(True), F.lit(False))))
+                .withColumn("year", F.year("day")).join(ends, "year").where(F.col("end") >= last_day)
+                .groupBy("day", "at_midnight").agg(F.min("end").alias("end")))
+    by_end = (daily.join(calendar, ["day", "at_midnight"])
               .groupBy("product_id", "end")
               .agg(F.first("sku").alias("sku"), F.first("name").alias("name"),
                    *[F.sum(k).alias(k) for k in terms]))
     year = Window.partitionBy("product_id", F.year("end")).orderBy("end")
     running = year.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = by_end.select("product_id", "sku", "name", "end",
-                           F.lead("end").over(year).alias("next_end"),
+    totals = by_end.select("product_id", "sku", "name", F.year("end").alias("year"),
+                           F.col("end").alias("from_end"), F.lead("end").over(year).alias("next_end"),
                            *[F.sum(k).over(running).alias(k) for k in terms])
-    spans = F.filter(all_ends, lambda e: (e >= F.col("end")) & (F.year(e) == F.year(F.col("end")))
-                     & (F.col("next_end").isNull() | (e < F.col("next_end"))))
-    per_end = totals.select("product_id", "sku", "name", F.explode(spans).alias("as_of"),
-                            *terms)
-    return _net(per_end.join(F.broadcast(runs), "as_of")).select(*cols)
+    holds = (F.col("end") >= F.col("from_end")) & (
+        F.col("next_end").isNull() | (F.col("end") < F.col("next_end")))
+    per_end = totals.join(ends, "year").where(holds).withColumnRenamed("end", "as_of")
+    return _net(per_end.join(runs, "as_of")).select(
+        "run_date", "product_id", "sku", "name", "net_qty", "net_revenue")
 
 
 def revenue_by_sku(net: DataFrame) -> DataFrame:

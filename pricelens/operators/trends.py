@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricelens.functions import columns as C
 from pricelens.operators import compare
 from pricelens.operators import extract as X
+from pricelens.session import store
 from pricelens.settings import ShopDirectory
 
 PRODUCT = ["run_date", "manufacturer", "title"]
@@ -240,13 +241,15 @@ def refetch_queue(crawl_pages: DataFrame) -> DataFrame:
 def scan_pages(crawl_pages: DataFrame) -> DataFrame:
     """The latest usable fetch per (run, kind, address), markup included.
 
-    One aggregate with map-side partial aggregation: repeated fetches of an
-    address collapse before the shuffle.
+    Superseded fetches are found on narrow columns and taken out with an anti
+    join, so no markup is sorted or aggregated.
     """
-    rows = X.usable_pages(crawl_pages).select(
-        "run_date", "kind", "url", "lookup_key", "page_id", "fetched_at", "html")
-    return X.latest_per_address(rows).select(
-        "run_date", "kind", "lookup_key", "page_id", "url", "fetched_at", "html")
+    usable = X.usable_pages(crawl_pages)
+    newest = Window.partitionBy("run_date", "kind", "url").orderBy(F.desc("fetched_at"), F.desc("page_id"))
+    superseded = (usable.select("run_date", "kind", "url", "fetched_at", "page_id")
+                  .withColumn("age", F.row_number().over(newest)).where(F.col("age") > 1))
+    return (usable.join(store(superseded.select("page_id"), "superseded"), "page_id", "left_anti")
+            .select("run_date", "kind", "lookup_key", "page_id", "url", "fetched_at", "html"))
 
 
 def lookup_requests(pairs: DataFrame, backfill: DataFrame, with_sku: DataFrame,

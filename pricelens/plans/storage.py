@@ -47,6 +47,11 @@ def write_report(report_rows: DataFrame, path: str) -> None:
     """
     report_rows = materialize(report_rows)
     write_partitioned(report_rows, path)
+    record_finished(report_rows, path)
+
+
+def record_finished(report_rows: DataFrame, path: str) -> None:
+    """Add the row count of each partition to the manifest."""
     counts = report_rows.groupBy(*PARTITIONS).agg(F.count(F.lit(1)).alias("rows"))
     counts.withColumn("written_at", F.current_timestamp()).write.mode("append").parquet(
         f"{path}/{MANIFEST}")
@@ -78,23 +83,20 @@ def finished_partitions(spark: SparkSession, path: str, schema: T.StructType,
             .where(F.col("rows") == F.col("stored")).select("manufacturer"))
 
 
-def resume_report(spark: SparkSession, path: str, schema: T.StructType, day: dt.date,
-                  report_rows: DataFrame) -> DataFrame:
-    """Write the manufacturers of ``day`` that are missing or unfinished; keep the rest.
+def replace_day(rows: DataFrame, path: str, day: dt.date, partitions: tuple[str, ...] = ()) -> None:
+    """Store ``rows`` as all there is of ``day``: what an earlier run left for that date goes."""
+    writer = (rows.drop("report_date").write.mode("overwrite")
+              .option("partitionOverwriteMode", "static"))
+    if partitions:
+        writer = writer.partitionBy(*partitions)
+    writer.parquet(f"{path}/report_date={day.isoformat()}")
 
-    ``report_rows`` is the full report of the day (lazy); only the missing
-    manufacturers' rows are computed into storage.
-    """
-    done = finished_partitions(spark, path, schema, day)
-    todo = report_rows.join(F.broadcast(done), "manufacturer", "left_anti").select(
-        *report_rows.columns)
-    write_report(todo, path)
-    return read_reports(spark, path, schema, day)
 
-
-def write_rejects(rejects: DataFrame, path: str) -> None:
-    """Store rejects by ``report_date``; a rerun replaces that date's rejects."""
-    write_partitioned(rejects, path, ["report_date"])
+def replace_report(report_rows: DataFrame, path: str, day: dt.date) -> None:
+    """Store a day's whole report and record its partitions as finished."""
+    report_rows = materialize(report_rows)
+    replace_day(report_rows, path, day, ("manufacturer",))
+    record_finished(report_rows, path)
 
 
 def export_csv(display_rows: DataFrame, path: str) -> None:
@@ -103,7 +105,9 @@ def export_csv(display_rows: DataFrame, path: str) -> None:
      .sortWithinPartitions(*PARTITIONS, "_rank")
      .drop("_rank")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("header", True).partitionBy(*PARTITIONS).csv(path))
+     .option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .partitionBy(*PARTITIONS).csv(path))
 
 
 def with_present_shops(report_rows: DataFrame, aliased_offers: DataFrame,

@@ -19,6 +19,9 @@ from pricelens.operators import compare, enrich, extract, offers, report, sales
 from pricelens.settings import RunSettings, ShopDirectory
 from pricelens.sources.tables import Sources
 
+OFFER_KINDS = ("listing", "offers", "own_link", "own_search")
+SKU_KINDS = ("own_sku", "sku_search")
+
 
 class PriceWatch:
     """Tables of the price-watch runs in ``run_dates`` (all runs when None)."""
@@ -41,7 +44,13 @@ class PriceWatch:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return extract.read_pages(self.sources.crawl_pages, run_dates=self.run_dates)
+        """Pages that offers are made from."""
+        return extract.read_pages(self.sources.crawl_pages, OFFER_KINDS, self.run_dates)
+
+    @cached_property
+    def parsed_skus(self) -> DataFrame:
+        """Supplier searches and own-shop pages looked up by SKU."""
+        return extract.read_pages(self.sources.crawl_pages, SKU_KINDS, self.run_dates)
 
     @cached_property
     def runs(self) -> DataFrame:
@@ -98,12 +107,12 @@ class PriceWatch:
     # -- enrichment and report ----------------------------------------------
     @cached_property
     def with_sku(self) -> DataFrame:
-        return enrich.attach_sku(self.wide.select(*report.PRODUCT), self.parsed)
+        return enrich.attach_sku(self.wide.select(*report.PRODUCT), self.parsed_skus)
 
     @cached_property
     def refreshed(self) -> DataFrame:
         """Products with SKU and the own shop's price looked up by SKU (no sales needed)."""
-        return enrich.refresh_own_price(self.with_sku, self.parsed)
+        return enrich.refresh_own_price(self.with_sku, self.parsed_skus)
 
     @cached_property
     def enriched(self) -> DataFrame:

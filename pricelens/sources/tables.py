@@ -24,12 +24,12 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
                check: bool = True) -> DataFrame:
     """Read a Parquet table with its declared schema.
 
-    The footer schema is compared first (metadata only, no data is read) so a
-    file whose columns or types differ fails instead of silently yielding
-    NULL columns.
+    The merged schema of all files is compared first (metadata only, no data
+    is read), so a file with other types or further columns fails, and so does
+    a table without a declared column.
     """
     if check:
-        stored = spark.read.parquet(path).schema
+        stored = spark.read.option("mergeSchema", True).parquet(path).schema
         stored_types = {f.name: f.dataType for f in stored.fields}
         problems = []
         for f in schema.fields:
@@ -39,6 +39,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
                 problems.append(
                     f"column {f.name} is {stored_types[f.name].simpleString()}, "
                     f"declared {f.dataType.simpleString()}")
+        declared = set(schema.fieldNames())
+        problems += [f"undeclared column {name}" for name in stored_types if name not in declared]
         if problems:
             raise SchemaMismatch(f"{path}: " + "; ".join(problems))
     return spark.read.schema(schema).parquet(path)
