@@ -81,20 +81,20 @@ def run_offers(offers: DataFrame) -> DataFrame:
 def merge_offers(state: DataFrame, batch: DataFrame, run_date: dt.date) -> DataFrame:
     """Merge one run's offers: seen keys take the run's price; others keep their row.
 
-    Re-applying the run whose date is already ``last_seen`` changes nothing.
+    For keys seen in this run or a later one already, nothing changes, so a run
+    can be applied again at any time.
     """
     r = F.lit(run_date)
     b = batch.select(*OFFER_KEY, F.col("price").alias("b_price"), F.lit(True).alias("seen"))
     merged = state.join(b, OFFER_KEY, "full")
-    seen = F.coalesce(F.col("seen"), F.lit(False))
-    already = F.col("last_seen") == r
+    seen = F.coalesce(F.col("seen") & (F.col("last_seen").isNull() | (F.col("last_seen") < r)), F.lit(False))
     return merged.select(
         *OFFER_KEY,
         F.when(seen, F.col("b_price")).otherwise(F.col("price")).alias("price"),
         F.when(F.col("first_seen").isNull(), r).otherwise(F.col("first_seen")).alias("first_seen"),
         F.when(seen, r).otherwise(F.col("last_seen")).alias("last_seen"),
         (F.coalesce(F.col("runs_seen"), F.lit(0))
-         + F.when(seen & ~F.coalesce(already, F.lit(False)), F.lit(1)).otherwise(F.lit(0)))
+         + F.when(seen, F.lit(1)).otherwise(F.lit(0)))
         .cast("int").alias("runs_seen"))
 
 

@@ -97,7 +97,7 @@ def start_reject_counts(pages: DataFrame, own_code: str, table: VersionedTable,
                   available_now)
 
 
-def page_feed(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def page_feed(spark: SparkSession, landing: str, files_per_batch: int = 1000) -> DataFrame:
     """Crawl page files landing in ``landing``, read with the declared schema."""
     return (spark.readStream.schema(schemas.CRAWL_PAGES)
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing))

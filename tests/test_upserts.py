@@ -1,8 +1,10 @@
 """Batched operation upserts: same result for any batch size, restart or repeat."""
 
+import datetime as dt
 import os
 import tempfile
 import uuid
+from decimal import Decimal
 
 import pytest
 
@@ -51,3 +53,17 @@ def test_reapplying_a_batch_changes_nothing(spark, src, chosen):
     final = upserts.upsert_operations(table, src.operations, days_per_batch=120)
     again = upserts.merge_operations(final, src.operations)
     assert _rows(again) == chosen
+
+
+def test_offers_of_an_older_run_do_not_replace_newer_ones(spark):
+    def run(price):
+        return spark.createDataFrame([("m", "t", "s", price)], "manufacturer string, title string, shop string, "
+                                                               "price decimal(12,2)")
+
+    first, second = dt.date(2024, 9, 2), dt.date(2024, 9, 9)
+    empty = spark.createDataFrame([], upserts.CURRENT_OFFERS)
+    both = upserts.merge_offers(upserts.merge_offers(empty, run(Decimal(5)), first), run(Decimal(4)), second)
+    expected = [("m", "t", "s", Decimal("4.00"), first, second, 2)]
+    assert [tuple(r) for r in both.collect()] == expected
+    for price, day in ((Decimal(5), first), (Decimal(4), second)):
+        assert [tuple(r) for r in upserts.merge_offers(both, run(price), day).collect()] == expected
