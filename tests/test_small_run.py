@@ -4,6 +4,7 @@ Two weekly runs of one watched manufacturer. All pages, prices and sales are mad
 """
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal as D
 
 import pytest
@@ -59,6 +60,18 @@ PAGES = [
 ]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def few_tasks(spark):
+    """A handful of rows needs no parallel tasks and no compiled plans."""
+    settings = {"spark.sql.shuffle.partitions": "1", "spark.sql.codegen.wholeStage": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="module")
 def source_dir(spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("installation")
@@ -76,8 +89,12 @@ def source_dir(spark, tmp_path_factory):
         "operations": [(1, 50, 1, day, day), (2, 64, 1, day, day)],
         "operation_lines": [(1, 1, 1, D(3), D("10.5")), (1, 2, 3, D(1), D("2.25")), (2, 1, 1, D(1), D("10.5"))],
     }
-    for name, rows in tables.items():
-        spark.createDataFrame(rows, schemas.TABLES[name]).write.parquet(f"{root}/{name}.parquet")
+
+    def write(name):
+        spark.createDataFrame(tables[name], schemas.TABLES[name]).write.parquet(f"{root}/{name}.parquet")
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(write, tables))
     return str(root)
 
 
@@ -157,10 +174,19 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, source_dir):
+    """Pending rows of every job; planning takes longer than the work, so jobs run side by side."""
+    def rows_of(job):
+        return getattr(jobs, job)(spark, source_dir).select(EXPECTED[job][0].split()).collect()
+
+    with ThreadPoolExecutor(8) as pool:
+        yield {job: pool.submit(rows_of, job) for job in EXPECTED}
+
+
 @pytest.mark.parametrize("job", EXPECTED)
-def test_rows_of(spark, source_dir, job):
-    columns, expected = EXPECTED[job]
-    rows = getattr(jobs, job)(spark, source_dir).select(columns.split()).collect()
+def test_rows_of(results, job):
+    rows, expected = results[job].result(), EXPECTED[job][1]
 
     def order(row):
         return [str(value) for value in row]
