@@ -532,7 +532,7 @@ def scan_warehouse(spark, source_dir):
 
 
 def operations_upsert(spark, source_dir):
-    """Merge operation versions into a keyed table in day batches; returns the final table."""
+    """Merge operation versions into a keyed table, a batch for each day; returns the final table."""
     src, _ = _setup(spark, source_dir)
     table = upserts.VersionedTable(spark, _output_dir(spark, "operations_current"),
                                    upserts.OPERATIONS)

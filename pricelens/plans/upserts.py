@@ -1,10 +1,11 @@
 """Keyed tables kept current by merging batches, restartable after a stop.
 
-Each merge writes a new version of the table to a fresh folder and then
+Offers: each merge writes a new version of the table to a fresh folder and then
 appends a commit row (batch number, batch end, version folder) to a commit
 table. Readers and restarts use only committed versions, so a stop between
 the two writes just repeats that batch into a new folder. Merges are
-idempotent: applying a batch twice yields the same rows.
+idempotent: applying a batch twice yields the same rows. Operations come in far
+more batches, so each of theirs stores only its own rows.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricelens.plans import storage
 from pricelens.plans.storage import table_exists
 from pricelens.operators.sales import VERSION_ORDER
 
@@ -55,6 +57,10 @@ class VersionedTable:
     def commit(self, state: DataFrame, batch: int, batch_end: str) -> None:
         version = f"{self.root}/v-{batch:08d}-{uuid.uuid4().hex}"
         state.select(*[f.name for f in self.schema.fields]).write.parquet(version)
+        self.record(batch, batch_end, version)
+
+    def record(self, batch: int, batch_end: str, version: str) -> None:
+        """Commit what was written to the folder ``version``."""
         row = self.spark.createDataFrame([(batch, batch_end, version)], COMMIT_SCHEMA)
         row.write.mode("append").parquet(f"{self.root}/{COMMITS}")
 
@@ -117,6 +123,7 @@ def upsert_offers(table: VersionedTable, offers_by_run, run_dates: list[dt.date]
 
 # -- current operations -----------------------------------------------------
 
+ENTERED_ON = "entered_on"
 OPERATIONS = T.StructType([
     T.StructField("op_id", T.LongType()),
     T.StructField("op_type_id", T.IntegerType()),
@@ -133,35 +140,53 @@ def merge_operations(state: DataFrame, batch: DataFrame) -> DataFrame:
     return best.select("op_id", "v.op_type_id", "v.partner_id", "v.op_date", "v.entered_at")
 
 
-def upsert_operations(table: VersionedTable, operations: DataFrame,
-                      days_per_batch: int = 31, stop_after: int | None = None) -> DataFrame:
-    """Merge operation versions in batches of whole ``entered_at`` days, in day order.
+def write_day_batches(operations: DataFrame, path: str) -> None:
+    """Store each ``entered_at`` day's versions as one batch, a partition that replaces an earlier copy of itself."""
+    day = operations.withColumn(ENTERED_ON, F.to_date("entered_at"))
+    best = day.groupBy(ENTERED_ON, "op_id").agg(F.max(F.struct(*VERSION_ORDER)).alias("v"))
+    storage.write_partitioned(best.select("op_id", "v.*", ENTERED_ON), path, [ENTERED_ON])
+
+
+def merged_operations(table: VersionedTable) -> DataFrame:
+    """The current row of every op_id over all committed day batches."""
+    last = table.last_commit()
+    if last is None:
+        return table.current()
+    stored = table.spark.read.schema(T.StructType([*OPERATIONS, T.StructField(ENTERED_ON, T.DateType())]))
+    batches = stored.parquet(last["version"]).where(F.col(ENTERED_ON) <= F.lit(last["batch_end"]).cast("date"))
+    return merge_operations(batches.select(OPERATIONS.names), table.spark.createDataFrame([], OPERATIONS))
+
 
-    Batch boundaries come from the day range of the input (two values read to
-    the driver). A restart resumes after the last committed batch;
-    ``stop_after`` stops after that many batches in this call.
+def upsert_operations(table: VersionedTable, operations: DataFrame,
+                      days_per_commit: int = 31, stop_after: int | None = None) -> DataFrame:
+    """Merge operation versions in one batch per ``entered_at`` day, in day order.
+
+    A batch stores its own rows only; readers merge the committed batches by
+    op_id, so the cost of a batch does not grow with the table. One write
+    lands the batches of ``days_per_commit`` days, and one commit row covers
+    them. A restart resumes after the last committed day; ``stop_after`` stops
+    after that many commits in this call. Only the first and the last day are
+    read to the driver.
     """
     day = F.to_date("entered_at")
     bounds = operations.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).collect()[0]
     if bounds["lo"] is None:
-        return table.current()
+        return merged_operations(table)
     last = table.last_commit()
     batch = last["batch"] if last else 0
     start = (dt.date.fromisoformat(last["batch_end"]) + dt.timedelta(days=1)) if last else bounds["lo"]
     applied = 0
-    while start <= bounds["hi"]:
-        end = min(start + dt.timedelta(days=days_per_batch - 1), bounds["hi"])
-        # A plain range on the stored column, so each batch's scan skips
-        # row groups outside its days instead of reading the whole table.
+    while start <= bounds["hi"] and applied != stop_after:
+        end = min(start + dt.timedelta(days=days_per_commit - 1), bounds["hi"])
+        # A plain range on the stored column, so each scan skips row groups
+        # outside its days instead of reading the whole table.
         lo = F.lit(dt.datetime.combine(start, dt.time())).cast(T.TimestampNTZType())
         hi = F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())).cast(
             T.TimestampNTZType())
-        rows = operations.where((F.col("entered_at") >= lo) & (F.col("entered_at") < hi))
-        state = merge_operations(table.current(), rows)
+        path = f"{table.root}/day_batches"
+        write_day_batches(operations.where((F.col("entered_at") >= lo) & (F.col("entered_at") < hi)), path)
         batch += 1
-        table.commit(state, batch, end.isoformat())
+        table.record(batch, end.isoformat(), path)
         applied += 1
         start = end + dt.timedelta(days=1)
-        if stop_after is not None and applied >= stop_after:
-            break
-    return table.current()
+    return merged_operations(table)

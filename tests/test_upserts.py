@@ -35,24 +35,34 @@ def chosen(src):
 
 
 @pytest.mark.parametrize("days", [31, 120])
-def test_any_batch_size_gives_the_chosen_versions(spark, src, chosen, days):
-    got = upserts.upsert_operations(_table(spark), src.operations, days_per_batch=days)
+def test_any_commit_size_gives_the_chosen_versions(spark, src, chosen, days):
+    got = upserts.upsert_operations(_table(spark), src.operations, days_per_commit=days)
     assert _rows(got) == chosen
 
 
 def test_stop_and_restart_resumes_after_last_commit(spark, src, chosen):
     table = _table(spark)
-    upserts.upsert_operations(table, src.operations, days_per_batch=31, stop_after=2)
+    upserts.upsert_operations(table, src.operations, days_per_commit=31, stop_after=2)
     assert table.last_commit()["batch"] == 2
-    got = upserts.upsert_operations(table, src.operations, days_per_batch=31)
+    got = upserts.upsert_operations(table, src.operations, days_per_commit=31)
     assert _rows(got) == chosen
 
 
 def test_reapplying_a_batch_changes_nothing(spark, src, chosen):
     table = _table(spark)
-    final = upserts.upsert_operations(table, src.operations, days_per_batch=120)
-    again = upserts.merge_operations(final, src.operations)
-    assert _rows(again) == chosen
+    upserts.upsert_operations(table, src.operations, days_per_commit=120)
+    upserts.write_day_batches(src.operations, table.last_commit()["version"])
+    assert _rows(upserts.merged_operations(table)) == chosen
+
+
+def test_batches_are_days_and_count_only_once_committed(spark, src, chosen):
+    table = _table(spark)
+    first = upserts.upsert_operations(table, src.operations, days_per_commit=120, stop_after=1)
+    before, path = _rows(first), table.last_commit()["version"]
+    upserts.write_day_batches(src.operations, path)
+    assert _rows(upserts.merged_operations(table)) == before != chosen
+    days = src.operations.selectExpr("to_date(entered_at)").distinct().count()
+    assert spark.read.parquet(path).select("entered_on").distinct().count() == days
 
 
 def test_offers_of_an_older_run_do_not_replace_newer_ones(spark):
