@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens import session
-from pricelens.operators import compare, enrich, extract, identity, offers, report, sales, trends
+from pricelens.operators import compare, enrich, extract, identity, offers, own_prices, report, sales, trends
 from pricelens.plans import storage, upserts
 from pricelens.plans.weekly import PriceWatch
 from pricelens.settings import RunSettings
@@ -469,6 +469,25 @@ def offers_upsert_latest(spark, source_dir):
     return upserts.upsert_offers(table, offers_of, run_dates)
 
 
+# -- own-shop price answers ----------------------------------------------------------
+
+def own_price_timeline(spark, source_dir):
+    """Periods of unchanged own price per SKU; answers without a readable price are stored beside."""
+    src, _ = _setup(spark, source_dir)
+    answers = own_prices.read_answers(src.table("own_price_responses"))
+    answers.where(F.col("reason").isNotNull()).drop("price").write.mode("overwrite").parquet(
+        _output_dir(spark, "unreadable_price_answers"))
+    return own_prices.own_price_timeline(answers)
+
+
+def price_elasticity_hint(spark, source_dir):
+    """Net quantity sold in the weeks before and after each change of the own price."""
+    src, _, ledger = _ledger(spark, source_dir)
+    facts = sales.join_sales(ledger, src.products, src.operation_types, src.partners)
+    timeline = own_prices.own_price_timeline(own_prices.read_answers(src.table("own_price_responses")))
+    return own_prices.price_elasticity(timeline, src.products, facts)
+
+
 # -- ledger -------------------------------------------------------------------------
 
 def _ledger(spark, source_dir):

@@ -66,6 +66,14 @@ OPERATION_LINES = T.StructType([
     T.StructField("unit_net_price", T.DecimalType(12, 4)),
 ])
 
+OWN_PRICE_RESPONSES = T.StructType([
+    T.StructField("response_id", T.LongType()),
+    T.StructField("sku", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
 TABLES = {
     "crawl_pages": CRAWL_PAGES,
     "shops": SHOPS,
@@ -75,6 +83,7 @@ TABLES = {
     "partners": PARTNERS,
     "operations": OPERATIONS,
     "operation_lines": OPERATION_LINES,
+    "own_price_responses": OWN_PRICE_RESPONSES,
 }
 
 # What one page read yields (see pricelens.functions.html); kept small so the
