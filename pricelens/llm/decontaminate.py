@@ -1,9 +1,9 @@
 """Benchmark passages in documents, found with SimHash windows in DataFrame operations only.
 
 Documents are cut into windows as long as a benchmark item wherever they share
-one of the item's indexed word shingles; the index holds enough of every item
-that no passage above the wanted similarity can miss it. Windows and items of
-one length whose fingerprints differ in at most ``MAX_DISTANCE`` bits are
+one of the item's indexed word shingles; a shorter document is one window. The index holds enough of every item
+that no passage above the wanted similarity can miss it. Items and windows cut
+to their length whose fingerprints differ in at most ``MAX_DISTANCE`` bits are
 found through blocks of bits: with one block more than that distance, some
 block must agree. The shared weight of their shingles then decides.
 """
@@ -27,8 +27,8 @@ BROADCAST_ROWS = 1_000_000
 
 
 def words_of(text: Column) -> Column:
-    """Lower-case runs of letters and digits; an empty word may stand at either end."""
-    return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+    """Lower-case runs of letters and digits."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
 def shingles_of(words: Column) -> Column:
@@ -63,9 +63,8 @@ def blocks_of(bits: Column) -> Column:
 
 
 def prepared(texts: DataFrame) -> DataFrame:
-    """Adds shingles, weight, bits and number of words to rows with ``words``."""
-    return (texts.withColumn("n_words", F.size("words"))
-            .withColumn("shingles", F.array_distinct(shingles_of(F.col("words"))))
+    """Adds shingles, weight and bits to rows with ``words``."""
+    return (texts.withColumn("shingles", F.array_distinct(shingles_of(F.col("words"))))
             .withColumn("weight", weight_of(F.col("shingles")))
             .withColumn("bits", fingerprint_of(F.col("shingles"))))
 
@@ -84,7 +83,10 @@ def index_of(items: DataFrame) -> DataFrame:
 
 
 def windows_near(docs: DataFrame, index: DataFrame) -> DataFrame:
-    """(doc_id, first_word, window): item-sized windows at every indexed shingle of a document."""
+    """(doc_id, first_word, n_words, window): item-sized windows at every indexed shingle of a document.
+
+    ``n_words`` is the item's length. A document shorter than that is its own window.
+    """
     shingles = F.transform(
         F.when(F.size("words") >= SHINGLE_WORDS, F.sequence(F.lit(1), F.size("words") - SHINGLE_WORDS + 1)),
         lambda i: F.xxhash64(F.array_join(F.slice("words", i, SHINGLE_WORDS), " ")))
@@ -93,7 +95,7 @@ def windows_near(docs: DataFrame, index: DataFrame) -> DataFrame:
              .join(F.broadcast(index), "h"))
     first = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.size("words") - F.col("n_words")))
     return (found.select("doc_id", first.alias("first_word"), "n_words", "words")
-            .select("doc_id", "first_word",
+            .select("doc_id", "first_word", "n_words",
                     F.array_join(F.slice("words", F.col("first_word") + 1, F.col("n_words")), " ").alias("window")))
 
 
@@ -108,15 +110,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Repeated rows give one result row; other columns are ignored. The index is
     broadcast in slices of a bounded number of rows, one scan for each.
     """
-    cleaned = F.filter(words_of(F.col("text")), lambda w: w != "")
-    texts = benchmark.select("item_id", cleaned.alias("words")).where(F.size("words") >= SHINGLE_WORDS)
-    items = store(prepared(texts.withColumn("item", F.array_join("words", " "))), "items")
+    texts = benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") >= SHINGLE_WORDS)
+    items = store(prepared(texts.withColumn("item", F.array_join("words", " "))
+                           .withColumn("n_words", F.size("words"))), "items")
     index = store(index_of(items.dropDuplicates(["item"])), "index")
     slices = 1 + index.count() // BROADCAST_ROWS
     parts = [windows_near(docs, index.where(F.pmod("h", F.lit(slices)) == i)) for i in range(slices)]
     hits = store(reduce(DataFrame.unionByName, parts).distinct(), "windows")
 
-    windows = prepared(hits.select("window").distinct().withColumn("words", F.split("window", " ")))
+    windows = prepared(hits.select("window", "n_words").distinct().withColumn("words", F.split("window", " ")))
     sides = [t.withColumn("block", F.explode(blocks_of(F.col("bits")))) for t in (windows, items)]
     left = sides[0].select("window", "n_words", "block", "shingles", "weight", "bits")
     right = sides[1].select("item_id", "n_words", "block", F.col("shingles").alias("item_shingles"),
@@ -126,7 +128,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     matched = (left.join(right, ["n_words", "block"]).where(apart <= MAX_DISTANCE)
                .withColumn("similarity", 2 * shared / (F.col("weight") + F.col("item_weight")))
                .where(F.col("similarity") >= MIN_SIMILARITY)
-               .groupBy("window", "item_id").agg(F.max("similarity").alias("similarity")))
+               .groupBy("window", "n_words", "item_id").agg(F.max("similarity").alias("similarity")))
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("back")))
-    return (hits.join(matched, "window").groupBy("doc_id", "item_id").agg(best.alias("best"))
+    return (hits.join(matched, ["window", "n_words"]).groupBy("doc_id", "item_id").agg(best.alias("best"))
             .select("doc_id", "item_id", "best.similarity", (-F.col("best.back")).alias("first_word")))

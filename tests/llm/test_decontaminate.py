@@ -21,8 +21,9 @@ def brute(docs, items):
         words = [w for w in re.split(r"[\W_]+", text.lower()) if w]
         for item, passage in items:
             wanted = [w for w in re.split(r"[\W_]+", passage.lower()) if w]
-            windows = [i for i in range(len(words) - len(wanted) + 1)
-                       if any(wanted[j:j + 5] == words[i + j:i + j + 5] for j in range(len(wanted) - 4))]
+            last = max(0, len(words) - len(wanted))
+            windows = {min(max(0, i - j), last) for j in range(len(wanted) - 4) for i in range(len(words) - 4)
+                       if wanted[j:j + 5] == words[i:i + 5]}
             best = max((similarity(weighted(wanted), weighted(words[i:i + len(wanted)])) for i in windows), default=0)
             if best >= 0.8:
                 found[doc, item] = round(best, 9)
@@ -47,6 +48,17 @@ def test_exact_and_changed_passages(spark):
     assert len(expected) > 25 and found == expected
 
 
+def test_documents_shorter_than_the_item(spark):
+    words = [f"{chr(97 + i % 26)}word{i}" for i in range(40)]
+    docs = [(1, " ".join(words[:37]) + "."), (2, "(" + " ".join(words[3:]) + ")"), (3, " ".join(words[:20])),
+            (4, " ".join(words[:37] + ["other"] * 9)), (5, " ".join(words[1:-1]))]
+    items = [(1, " ".join(words)), (2, " ".join(words[:37]))]
+    rows = decontaminate.contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
+                                      spark.createDataFrame(items, "item_id long, text string")).collect()
+    found = {(r["doc_id"], r["item_id"]): round(r["similarity"], 9) for r in rows}
+    assert {(1, 1), (2, 1), (5, 1)} <= set(found) and found == brute(docs, items)
+
+
 def test_index_in_slices_gives_the_same(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "so the quick brown fox jumps over the lazy dog again")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "The quick brown fox jumps over the lazy dog")], "item_id long, text string")
