@@ -29,11 +29,17 @@ ARTICLE = {"article", "main"}
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg"}
 # Elements that hold page furniture by their meaning.
 FURNITURE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
-# Words in class, id and role values that name page furniture.
+# Elements that hold the content, whatever their class, id and role say about the page's layout.
+CONTENT = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"}
+# Names of page furniture in class, id and role values.
 FURNITURE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
                    "comments", "cookie", "cookies", "consent", "footer", "menu", "nav", "navbar", "navigation",
                    "newsletter", "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsored",
                    "subscribe", "widget"}
+# Words that may stand beside them in one name, as in "cookie-banner" or "site-footer".
+BOX_WORDS = {"area", "article", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "container",
+             "form", "header", "inner", "item", "items", "left", "links", "list", "main", "outer", "page", "post",
+             "posts", "right", "section", "site", "slot", "stories", "top", "wrap", "wrapper"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "em", "font", "i", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -43,16 +49,23 @@ TAG_WEIGHT = -0.1
 ASIDE = "aside in article"
 
 
+def names_furniture(name: str) -> bool:
+    """True for "comments" and "comment-list-2", but not for "has-comments" or "related-work"."""
+    words = set(re.findall(r"[^\W\d_]+", name))
+    return not words.isdisjoint(FURNITURE_NAMES) and words <= FURNITURE_NAMES | BOX_WORDS
+
+
 def is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     if name in FURNITURE or name == "header" and not in_article:
         return True
-    found = NAMES.findall(attributes) if "=" in attributes else ()
-    return any(word in FURNITURE_NAMES for values in found for word in re.split(r"[^a-z]+", "".join(values).lower()))
+    if name in CONTENT or "=" not in attributes:
+        return False
+    return any(names_furniture(n) for values in NAMES.findall(attributes) for n in "".join(values).lower().split())
 
 
 def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
     """(kind, text, inside an article element) in page order; tags have the text that they leave behind."""
-    at, articles, links, skipped, depth = 0, 0, 0, "", 0
+    at, articles, posts, links, skipped, depth = 0, 0, 0, 0, "", 0
     while at < len(page):
         tag = TOKEN.search(page, at)
         text = page[at:tag.start()] if tag else page[at:]
@@ -72,7 +85,10 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
             at = end.start() if end else len(page)
         elif name in ARTICLE:
             articles = max(0, articles + (-1 if closing else 1))
-            skipped = ""
+            posts = max(0, posts + (name == "article") * (-1 if closing else 1))
+            # Comments are often articles within the article: they end no furniture around them.
+            if name == "main" or posts == (0 if closing else 1):
+                skipped = ""
         elif name == "a":
             links = 0 if closing else 1
         if skipped:

@@ -26,6 +26,24 @@ def test_article_without_furniture(weights):
     assert html_text.main_text(FRAME.format(f"<article>{inner}</article>"), weights) == TEXT
 
 
+@pytest.mark.parametrize("page", [
+    "<article class='post has-comments'>{}</article>", "<article class=widget>{}</article>",
+    "<main id=comments>{}</main>", "<article><div class='content no-sidebar'>{}</div></article>",
+    "<article><section id='related-work'>{}</section></article>"])
+def test_content_is_kept_whatever_its_layout_names(weights, page):
+    assert html_text.main_text(FRAME.format(page.format(BODY)), weights) == TEXT
+    framed = FRAME.replace("<body>", "<body class='has-sidebar widget'>")
+    assert html_text.main_text(framed.format(f"<div>{BODY}</div>"), weights) == TEXT
+    titled = BODY.replace("<h1>", "<h1 class='banner'>")
+    assert html_text.main_text(FRAME.format(page.format(titled)), weights) == TEXT
+
+
+@pytest.mark.parametrize("names", ["class='box ad'", "id=cookie-banner", "class=comment-list", "class=related_posts"])
+def test_named_furniture_in_an_article_is_left_out(weights, names):
+    inner = BODY.replace("<p>The", f"<div {names}>Read <article><p>more</p></article> here</div><p>The")
+    assert html_text.main_text(FRAME.format(f"<article>{inner}</article>"), weights) == TEXT
+
+
 def test_odd_pages(weights):
     for page, text in [(None, ""), ("", ""), ("<p", ""), ("plain words", "plain words"),
                        ("<article>cut &am", "cut &am"), ("<!-- open <p>x", ""), ("<p title='a>b'>x</p>", "x")]:
