@@ -16,33 +16,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from pricelens.llm.license_notices import NOTICES
+
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 BANDS = 8
 WORDS_AT_ONCE = 500_000
 COLUMNS = "doc_id long, license string, notice int, first_word long, last_word long, containment double"
 
-# Licence identifiers and the notices that usually state them.
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the "
-                   "License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "you can redistribute it and/or modify it under the terms of the GNU General Public "
-                         "License as published by the Free Software Foundation, either version 3 of the License, "
-                         "or (at your option) any later version."),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-            "provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
-                "rights to this work."),
-)
 PUNCTUATION = bytes(32 if c < 128 and not chr(c).isalnum() else c for c in range(256))
 
 
@@ -116,7 +97,7 @@ def candidates(hashes: np.ndarray, notices: list[Notice]) -> list[np.ndarray]:
 
 
 def find_notices(hashes: np.ndarray, starts: np.ndarray, notices: list[Notice]) -> list[tuple]:
-    """(document, notice, first shingle in it, containment) over joined documents; best windows, not overlapping."""
+    """(document, notice, first shingle in it, containment) over joined documents: the best notice of each passage."""
     rows = []
     for k, (notice, positions) in enumerate(zip(notices, candidates(hashes, notices), strict=True)):
         size, wanted = len(notice.shingles), np.unique(notice.shingles)
@@ -132,11 +113,26 @@ def find_notices(hashes: np.ndarray, starts: np.ndarray, notices: list[Notice])
             if not any((doc, near) in taken for near in range(at - size + 1, at + size)):
                 taken.add((doc, at))
                 rows.append((doc, k, at - int(starts[doc]), -share))
-    return rows
+    return best_of_passages(rows, [len(n.shingles) + SHINGLE_WORDS - 1 for n in notices])
+
+
+def best_of_passages(rows: list[tuple], words: list[int]) -> list[tuple]:
+    """Of notices that share over half the words of the shorter one, the one with the highest containment.
+
+    The longer notice is kept where two are held alike, as it says more.
+    """
+    kept: dict[int, list[tuple]] = {}
+    for row in sorted(rows, key=lambda r: (-r[3], -words[r[1]], r[1], r[2])):
+        doc, k, at, _ = row
+        others = kept.setdefault(doc, [])
+        if all(2 * (min(at + words[k], first + words[other]) - max(at, first)) <= min(words[k], words[other])
+               for _, other, first, _ in others):
+            others.append(row)
+    return [row for rows_of_doc in kept.values() for row in rows_of_doc]
 
 
 def scan_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
-    """One row per notice found in a document.
+    """One row per passage of a document that states a licence, with the notice it resembles most.
 
     Columns: doc_id, license, notice (its number in ``notices``), first_word,
     last_word and containment, the share of the notice's shingles in the
