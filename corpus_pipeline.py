@@ -22,8 +22,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents whose text is in one of the languages that the corpus labels name."""
-    found = language.language_of(F.col("text"), language.fit_language(docs))
+    """Documents whose text is in one of the languages that the corpus labels name.
+
+    Without labels to learn from, all texts with a letter stay.
+    """
+    net = language.fit_language(docs)
+    if net is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.language_of(F.col("text"), net)
     return docs.where(found["lang_pred"] != language.UNKNOWN)
 
 
