@@ -24,13 +24,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents whose text is in one of the languages that the corpus labels name.
 
-    Without labels to learn from, all texts with a letter stay.
+    A text goes if the network is surer that it is in none of them than it is
+    for labelled texts. Close relatives of a learned language can stay. Without
+    labels to learn from, all texts with a letter stay.
     """
-    net = language.fit_language(docs)
+    net, limit = language.fit_known_languages(docs)
     if net is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.language_of(F.col("text"), net)
-    return docs.where(found["lang_pred"] != language.UNKNOWN)
+    return docs.where(language.unknown_score_of(F.col("text"), net) < limit)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

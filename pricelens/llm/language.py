@@ -8,6 +8,7 @@ its windows, weighted by their bytes.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -24,6 +25,12 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
 BATCH_WINDOWS = 64
+# A text is in no learned language if the network is so sure of it, or surer where labelled texts ask for more.
+REJECT_AT = 0.9
+# Letters for texts in invented languages: Latin ones, and ranges of other scripts.
+VOWELS, CONSONANTS = "aeiouyäöüåıõ", "bcdfghjklmnpqrstvwxzšžłçğş"
+SCRIPTS = ((0xDF, 0x180), (0x3B1, 0x3CA), (0x430, 0x450), (0x561, 0x587), (0x5D0, 0x5EB), (0x620, 0x64B),
+           (0x905, 0x93A), (0xE01, 0xE31), (0x3041, 0x3097), (0x4E00, 0x9FA6), (0xAC00, 0xD7A4))
 
 
 def windows_of(data: bytes, length: int = WINDOW) -> np.ndarray:
@@ -138,9 +145,13 @@ def fit_language(docs: DataFrame, sample_rows: int = 3000, windows_per_text: int
                            .select("doc_id", "lang", "text"), sample_rows).toPandas()
     if rows.empty:
         return None
-    codes, languages = pd.factorize(rows["lang"], sort=True)
+    return train_on(rows["text"], rows["lang"], windows_per_text)
+
+
+def train_on(texts: pd.Series, langs: pd.Series, windows_per_text: int) -> ByteNetwork:
+    codes, languages = pd.factorize(langs, sort=True)
     found, labels = [], []
-    for text, code in zip(rows["text"], codes, strict=True):
+    for text, code in zip(texts, codes, strict=True):
         windows = windows_of(text.encode())
         chosen = np.unique(np.linspace(0, len(windows) - 1, windows_per_text).astype(int))
         found.append(windows[chosen])
@@ -148,15 +159,82 @@ def fit_language(docs: DataFrame, sample_rows: int = 3000, windows_per_text: int
     return train(np.concatenate(found), np.concatenate(labels), list(languages))
 
 
-def identify(text: str | None, net: ByteNetwork | None) -> tuple[str, float]:
-    """The likeliest language of a whole text and its probability."""
-    if net is None or not text or not any(map(str.isalpha, text)):
-        return UNKNOWN, 0.0
+def in_invented_language(text: str, rng: np.random.Generator) -> str:
+    """The text with its letters exchanged: vowels and consonants among themselves, or for another script."""
+    letters = sorted({c for c in text.lower() if c.isalpha()})
+    if rng.random() < 0.6:
+        vowels, consonants = (rng.permutation(list(group)) for group in (VOWELS, CONSONANTS))
+        new = [str((group := vowels if unicodedata.normalize("NFD", c)[0] in "aeiouy" else consonants)[i % len(group)])
+               for i, c in enumerate(letters)]
+    else:
+        new = list(map(chr, rng.integers(*SCRIPTS[rng.integers(len(SCRIPTS))], len(letters))))
+    pairs = dict(zip(letters, new, strict=True))
+    return text.translate({ord(k): v for k, v in pairs.items()}
+                          | {ord(k.upper()): v.upper() for k, v in pairs.items() if k.upper() != k and len(k.upper()) == 1})
+
+
+def sample_of_each_language(docs: DataFrame, sample_rows: int) -> pd.DataFrame:
+    """About ``sample_rows`` labelled texts, in equal parts by language as far as there are enough."""
+    rows = (docs.where(F.col("lang").isNotNull() & (F.col("lang") != UNKNOWN) & F.col("text").rlike(r"\p{L}"))
+            .where(~held_out(F.col("doc_id"))).select("doc_id", "lang", "text"))
+    counts = rows.groupBy("lang").count()
+    each = sample_rows / max(1, counts.count())
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    return (rows.join(F.broadcast(counts), "lang").where(chance * F.col("count") < each)
+            .select("doc_id", "lang", "text").toPandas().sort_values(["doc_id", "text"], ignore_index=True))
+
+
+def fit_known_languages(docs: DataFrame, sample_rows: int = 3000,
+                        windows_per_text: int = 4) -> tuple[ByteNetwork | None, float]:
+    """A network that also knows ``und``, learned from texts in invented languages, and the limit for its score.
+
+    Every fifth text of a language is not trained on but sets the limit, which
+    lies well above the scores of 99 in 100 of them. Without any labelled text
+    the network is None.
+    """
+    rows = sample_of_each_language(docs, sample_rows)
+    if rows.empty:
+        return None, REJECT_AT
+    tested = rows.groupby("lang").cumcount() % 5 == 4
+    learned, rng = rows[~tested], np.random.default_rng(3)
+    invented = pd.Series([in_invented_language(t[:WINDOW * windows_per_text], rng) for t in learned["text"]])
+    net = train_on(pd.concat([learned["text"], invented]),
+                   pd.concat([learned["lang"], pd.Series([UNKNOWN] * len(invented))]), windows_per_text)
+    scores = [unknown_score(t, net) for t in rows["text"][tested]]
+    usual = float(np.quantile(scores, 0.99)) if scores else 0.0
+    return net, 1 - (1 - REJECT_AT) * (1 - usual)
+
+
+def mean_probabilities(text: str, net: ByteNetwork) -> np.ndarray:
+    """Each language's probability over a whole text."""
     data = text.encode()
     windows = windows_of(data)
     shares = np.full(len(windows), WINDOW)
     shares[-1] -= windows.size - len(data)
-    mean = shares @ net.probabilities(windows) / len(data)
+    return shares @ net.probabilities(windows) / len(data)
+
+
+def unknown_score(text: str | None, net: ByteNetwork) -> float:
+    """How sure the network is that a text is in no learned language; 1 for texts without letters."""
+    if not text or not any(map(str.isalpha, text)):
+        return 1.0
+    return float(mean_probabilities(text, net)[net.languages.index(UNKNOWN)])
+
+
+def unknown_score_of(text: Column, net: ByteNetwork) -> Column:
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([unknown_score(t, net) for t in texts], dtype=float)
+
+    return score(text)
+
+
+def identify(text: str | None, net: ByteNetwork | None) -> tuple[str, float]:
+    """The likeliest language of a whole text and its probability."""
+    if net is None or not text or not any(map(str.isalpha, text)):
+        return UNKNOWN, 0.0
+    mean = mean_probabilities(text, net)
     best = int(mean.argmax())
     return net.languages[best], float(min(1.0, mean[best]))
 
