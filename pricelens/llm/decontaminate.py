@@ -55,7 +55,10 @@ def fingerprint_of(shingles: Column) -> Column:
 
 
 def blocks_of(bits: Column) -> Column:
-    """The bits in ``MAX_DISTANCE + 1`` blocks, each with its number."""
+    """The bits in ``MAX_DISTANCE + 1`` blocks, each with its number.
+
+    Blocks this short agree for nearly every pair; the shingle index is what keeps the candidates few.
+    """
     count = MAX_DISTANCE + 1
     edges = [64 * i // count for i in range(count + 1)]
     return F.array(*[F.concat(F.lit(f"{i}:"), F.array_join(F.slice(bits, low + 1, high - low), ""))
