@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.llm import (
+    alignment,
     chat,
     decontaminate,
     html_text,
     language,
+    language_model,
     licenses,
     near_duplicates,
     packing,
@@ -81,3 +83,17 @@ def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = read_table(spark, source_dir, "embeddings")
     return vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each document's tokens line up under a byte-level vocabulary and one of pieces."""
+    folder = os.environ["TOKENIZER_DIR"]
+    vocabularies = alignment.Vocabularies.read(os.path.join(folder, "byte_bpe_50k.json"),
+                                               os.path.join(folder, "piece_bpe_32k.model"))
+    return alignment.align_tokens(read_table(spark, source_dir, "documents"), vocabularies)
+
+
+def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log10 probability of every document under a language model of the corpus."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return language_model.score_texts(read_table(spark, source_dir, "documents"), vocabulary)
