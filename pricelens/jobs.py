@@ -18,8 +18,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens import session
-from pricelens.operators import compare, enrich, extract, identity, offers, own_prices, report, sales, trends
-from pricelens.plans import storage, upserts
+from pricelens.operators import (
+    compare,
+    enrich,
+    extract,
+    identity,
+    market,
+    offers,
+    own_prices,
+    report,
+    sales,
+    similar_names,
+    trends,
+)
+from pricelens.plans import restatement, storage, upserts
 from pricelens.plans.weekly import PriceWatch
 from pricelens.settings import RunSettings
 from pricelens.sources.tables import Sources, scan_warehouse as _scan_warehouse
@@ -256,6 +268,12 @@ def unmatched_titles(spark, source_dir):
     return _one_run(enrich.unmatched_titles(pw.with_sku, pw.sources.products))
 
 
+def sku_mapping_repair(spark, source_dir):
+    """Each compared title's SKU checked against the ledger's product names, with a proposal where it is wrong."""
+    pw = _run(spark, source_dir)
+    return similar_names.sku_mapping_repair(pw.with_sku, pw.sources.products)
+
+
 def sku_conflicts(spark, source_dir):
     pw = _run(spark, source_dir)
     return enrich.sku_conflicts(pw.with_sku, pw.sources.products)
@@ -392,8 +410,34 @@ def resume_report_run(spark, source_dir, report_path: str):
     return stored.select(*[F.col(f"`{c}`") for c in _stored_order(pw)])
 
 
+def _run_dates(src: Sources) -> list[dt.date]:
+    return sorted(r["run_date"] for r in src.crawl_pages.select("run_date").distinct().collect())
+
+
+def report_restatement(spark, source_dir):
+    """Store every run's report as delivered, restate all from today's rows, and return what changed."""
+    src, settings = _setup(spark, source_dir)
+    fetches = session.store(extract.read_fetches(src.crawl_pages), "fetches")
+    path = _output_dir(spark, "restated_reports")
+    storage.write_report(restatement.as_delivered(src, settings, fetches, _run_dates(src)).report_table(), path)
+    pw = PriceWatch(src, settings, None, fetches)
+    changes = restatement.restate_reports(spark, path, _report_schema(pw), session.store(pw.report_table(), "reports"),
+                                          pw.shops)
+    return changes.withColumnRenamed("report_date", "run_date")
+
+
 # -- all runs ---------------------------------------------------------------------
 
+def market_price_index(spark, source_dir):
+    pw = _all_runs(spark, source_dir)
+    return market.market_price_index(pw.wide, pw.shops, pw.sources.watchlist, _run_dates(pw.sources))
+
+
+def assortment_gaps(spark, source_dir):
+    pw = _all_runs(spark, source_dir)
+    return market.assortment_gaps(session.store(pw.unranked, "reports"), pw.shops)
+
+
 def cheapest_shop_share(spark, source_dir):
     pw = _all_runs(spark, source_dir)
     return trends.cheapest_shop_share(pw.wide, pw.shops)

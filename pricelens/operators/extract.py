@@ -51,6 +51,12 @@ def latest_per_address(df: DataFrame, keys=("run_date", "kind", "url")) -> DataF
         *keys, "_best.fetched_at", "_best.page_id", *[f"_best.{c}" for c in rest])
 
 
+def read_fetches(crawl_pages: DataFrame, kinds=None, run_dates=None) -> DataFrame:
+    """Extracted content of every usable fetch, superseded ones included."""
+    pages = usable_pages(crawl_pages, kinds, run_dates).select(*page_reader.PASS_THROUGH, "html")
+    return pages.mapInPandas(page_reader.read_page_batches, schemas.PARSED_PAGE)
+
+
 def read_pages(crawl_pages: DataFrame, kinds=None, run_dates=None,
                keep: bool = True) -> DataFrame:
     """Extracted content of the chosen usable fetch per (run_date, kind, url).
@@ -58,10 +64,7 @@ def read_pages(crawl_pages: DataFrame, kinds=None, run_dates=None,
     The result is materialized (``keep``) because most jobs read listings,
     offers and own prices from it in several branches.
     """
-    pages = usable_pages(crawl_pages, kinds, run_dates).select(
-        *page_reader.PASS_THROUGH, "html")
-    parsed = pages.mapInPandas(page_reader.read_page_batches, schemas.PARSED_PAGE)
-    chosen = latest_per_address(parsed)
+    chosen = latest_per_address(read_fetches(crawl_pages, kinds, run_dates))
     return materialize(chosen) if keep else chosen
 
 

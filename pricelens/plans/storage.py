@@ -92,6 +92,13 @@ def replace_day(rows: DataFrame, path: str, day: dt.date, partitions: tuple[str,
     writer.parquet(f"{path}/report_date={day.isoformat()}")
 
 
+def empty_partition(no_rows: DataFrame, path: str, day: dt.date, manufacturer: str) -> None:
+    """Leave a report partition without rows, for a manufacturer that is no longer in the day's report."""
+    escape = no_rows.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    (no_rows.drop(*PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .parquet(f"{path}/report_date={day.isoformat()}/manufacturer={escape(manufacturer)}"))
+
+
 def replace_report(report_rows: DataFrame, path: str, day: dt.date) -> None:
     """Store a day's whole report and record its partitions as finished."""
     report_rows = materialize(report_rows)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.operators import compare, enrich, extract, offers, report, sales
+from pricelens.session import materialize
 from pricelens.settings import RunSettings, ShopDirectory
 from pricelens.sources.tables import Sources
 
@@ -27,7 +28,9 @@ class PriceWatch:
     """Tables of the price-watch runs in ``run_dates`` (all runs when None)."""
 
     def __init__(self, sources: Sources, settings: RunSettings,
-                 run_dates: list[dt.date] | None = None):
+                 run_dates: list[dt.date] | None = None, fetches: DataFrame | None = None):
+        """``fetches`` are pages already read (``extract.read_fetches``), to share them between runs."""
+        self.fetches = fetches
         self.sources = sources
         self.settings = settings
         self.run_dates = run_dates
@@ -42,15 +45,23 @@ class PriceWatch:
     def shops(self) -> ShopDirectory:
         return ShopDirectory.from_table(self.sources.shops)
 
+    def _pages(self, kinds: tuple[str, ...]) -> DataFrame:
+        if self.fetches is None:
+            return extract.read_pages(self.sources.crawl_pages, kinds, self.run_dates)
+        fetches = self.fetches.where(F.col("kind").isin(list(kinds)))
+        if self.run_dates is not None:
+            fetches = fetches.where(F.col("run_date").isin(list(self.run_dates)))
+        return materialize(extract.latest_per_address(fetches))
+
     @cached_property
     def parsed(self) -> DataFrame:
         """Pages that offers are made from."""
-        return extract.read_pages(self.sources.crawl_pages, OFFER_KINDS, self.run_dates)
+        return self._pages(OFFER_KINDS)
 
     @cached_property
     def parsed_skus(self) -> DataFrame:
         """Supplier searches and own-shop pages looked up by SKU."""
-        return extract.read_pages(self.sources.crawl_pages, SKU_KINDS, self.run_dates)
+        return self._pages(SKU_KINDS)
 
     @cached_property
     def runs(self) -> DataFrame:
