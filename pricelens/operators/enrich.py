@@ -34,16 +34,23 @@ def attach_sku(products: DataFrame, parsed: DataFrame) -> DataFrame:
     return products.join(sku_by_title(parsed), ["run_date", "title"], "left")
 
 
+def _join_by_sku(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """Left join by run and exact SKU. Rows without one match nothing and are spread by title, so they form no hot key."""
+    left = rows.withColumn("_key", F.coalesce("sku", "title")).withColumn("_has_sku", F.col("sku").isNotNull())
+    right = values.withColumnRenamed("sku", "_key").withColumn("_has_sku", F.lit(True))
+    return left.join(right, ["run_date", "_key", "_has_sku"], "left").drop("_key", "_has_sku")
+
+
 def attach_revenue(with_sku: DataFrame, revenue: DataFrame) -> DataFrame:
     """Truncated year-to-date revenue by exact SKU; NULL when unmatched."""
-    return with_sku.join(revenue, ["run_date", "sku"], "left")
+    return _join_by_sku(with_sku, revenue)
 
 
 def refresh_own_price(with_sku: DataFrame, parsed: DataFrame) -> DataFrame:
     """The own shop's current price looked up by SKU (``refreshed``); no fallback."""
     by_sku = own_prices_by_key(parsed, "own_sku").select(
         "run_date", F.col("lookup_key").alias("sku"), F.col("price").alias("refreshed"))
-    return with_sku.join(by_sku, ["run_date", "sku"], "left")
+    return _join_by_sku(with_sku, by_sku)
 
 
 def unmatched_titles(with_sku: DataFrame, products: DataFrame) -> DataFrame:
