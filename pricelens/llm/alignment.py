@@ -15,6 +15,7 @@ from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from hashlib import sha256
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ from tokenizers import Tokenizer
 
 from pricelens.session import store
 
-REMEMBERED, REMEMBERED_LENGTH = 400_000, 64
+REMEMBERED = 900_000
 SPACE_MARK = "▁"
 #: How the byte-level vocabulary's tokenizer cuts words before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -127,7 +128,7 @@ class Aligner:
         a_bytes, b_bytes = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
         shown = None
         if b"".join(a_bytes) == b"".join(b_bytes) == stretch.encode():
-            a_ends, b_ends = (np.cumsum([len(x) for x in side]).tolist() for side in (a_bytes, b_bytes))
+            a_ends, b_ends = (list(accumulate(map(len, side))) for side in (a_bytes, b_bytes))
             parts = [(a[x], b[y]) for x, y in groups(a_ends, b_ends)]
             shown = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in parts)
             self.links.extend(x[-1] << 32 | y[-1] for x, y in parts)

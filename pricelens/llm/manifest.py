@@ -183,9 +183,9 @@ def verify_documents(docs: DataFrame, claimed_text: Column | None = None) -> Dat
     leaves = document_leaves(docs.select(*FIELDS), text if claimed_text is None else claimed_text)
     tiers, subroots = build_tiers(leaves)
     subroots = store(subroots, "subroots")
-    numbered = row_number_by(subroots, [F.col("tree")], name="at").select(
+    numbered = store(row_number_by(subroots, [F.col("tree")], name="at").select(
         F.lit("").alias("tree"), (F.col("at") - 1).alias("at"), F.col("root").alias("digest"),
-        F.col("tree").alias("source"))
+        F.col("tree").alias("source")), "sources")
     last_tiers, last_root = build_tiers(numbered)
     nothing = last_root.select("tree", F.array().cast(PATH).alias("path"))
     root = F.lit((last_root.first() or {"root": None})["root"]).cast("string")
