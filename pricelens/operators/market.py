@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.operators import compare
 from pricelens.settings import ShopDirectory
 
 

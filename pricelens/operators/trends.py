@@ -132,9 +132,12 @@ def own_positions(wide: DataFrame, shops: ShopDirectory) -> DataFrame:
 
 
 def own_position_changes(wide: DataFrame, shops: ShopDirectory) -> DataFrame:
-    """Products whose own-shop position differs from the previous run's."""
-    pos = own_positions(wide, shops)
-    steps = _run_predecessors(wide.select("run_date"))
+    """Products whose own-shop position differs from the previous run's.
+
+    The narrow positions are stored first, so the price matrix is built once.
+    """
+    pos = store(own_positions(wide, shops), "positions")
+    steps = _run_predecessors(pos.select("run_date"))
     cur = pos.join(steps, "run_date")
     prev = pos.select(F.col("run_date").alias("prev_run"), "manufacturer", "title",
                       F.col("position").alias("prev_position"),
