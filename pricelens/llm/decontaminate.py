@@ -1,11 +1,10 @@
-"""Benchmark passages in documents, found with SimHash windows in DataFrame operations only.
-
-Documents are cut into windows as long as a benchmark item wherever they share
-one of the item's indexed word shingles; a shorter document is one window. The index holds enough of every item
-that no passage above the wanted similarity can miss it. Items and windows cut
-to their length whose fingerprints differ in at most ``MAX_DISTANCE`` bits are
-found through blocks of bits: with one block more than that distance, some
-block must agree. The shared weight of their shingles then decides.
+"""Benchmark passages in documents, found and verified with DataFrame operations only.
+
+An index holds the rarest word shingles of every benchmark item, enough of them
+that no passage above the wanted similarity can miss all. Where a document
+shares an indexed shingle, the item is laid over it: the words below it are a
+window as long as the item. The exact weighted similarity of their shingles
+then decides. A document shorter than the item is one window.
 """
 
 from __future__ import annotations
@@ -20,9 +19,6 @@ from pricelens.session import store
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-# Fingerprints of texts at the least similarity differ in 13 of 64 bits on
-# average, and in more than 24 about once in 2,000 times.
-MAX_DISTANCE = 24
 BROADCAST_ROWS = 1_000_000
 
 
@@ -43,95 +39,66 @@ def weight_of(shingles: Column) -> Column:
     return F.aggregate(shingles, F.lit(0), lambda total, s: total + F.length(s))
 
 
-def fingerprint_of(shingles: Column) -> Column:
-    """SimHash: each shingle votes on every bit with its weight."""
-    votes = F.transform(shingles, lambda s: F.struct(F.xxhash64(s).alias("h"), F.length(s).alias("w")))
-
-    def bit(i: Column) -> Column:
-        return F.aggregate(votes, F.lit(0), lambda total, v: total + F.when(
-            F.getbit(v["h"], i) == 1, v["w"]).otherwise(-v["w"])) > 0
-
-    return F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: bit(i).cast("int"))
-
-
-def blocks_of(bits: Column) -> Column:
-    """The bits in ``MAX_DISTANCE + 1`` blocks, each with its number.
-
-    Blocks this short agree for nearly every pair; the shingle index is what keeps the candidates few.
-    """
-    count = MAX_DISTANCE + 1
-    edges = [64 * i // count for i in range(count + 1)]
-    return F.array(*[F.concat(F.lit(f"{i}:"), F.array_join(F.slice(bits, low + 1, high - low), ""))
-                     for i, (low, high) in enumerate(zip(edges, edges[1:], strict=False))])
-
-
-def prepared(texts: DataFrame) -> DataFrame:
-    """Adds shingles, weight and bits to rows with ``words``."""
-    return (texts.withColumn("shingles", F.array_distinct(shingles_of(F.col("words"))))
-            .withColumn("weight", weight_of(F.col("shingles")))
-            .withColumn("bits", fingerprint_of(F.col("shingles"))))
-
-
 def index_of(items: DataFrame) -> DataFrame:
-    """(h, offset, n_words) of shingles that make up over a third of each item's weight.
+    """(h, item, n_words, offsets): shingles that make up over a third of each item's weight, and where it has them.
 
     Two texts at similarity 0.8 share over two thirds of either one's weight,
-    so they share one of these shingles.
+    so they share one of these shingles. Each distinct shingle counts once,
+    those of the fewest items first: phrases that many items hold name few.
     """
-    each = items.select("item", "n_words", "weight", F.posexplode(shingles_of(F.col("words"))).alias("offset", "s"))
-    order = W.partitionBy("item").orderBy(F.xxhash64("s"), "offset")
+    each = (items.select("item", "n_words", "weight", F.posexplode(shingles_of(F.col("words"))).alias("offset", "s"))
+            .groupBy("item", "n_words", "weight", "s").agg(F.sort_array(F.collect_list("offset")).alias("offsets")))
+    common = each.groupBy("s").agg(F.count("*").alias("n_items"))
+    order = W.partitionBy("item").orderBy("n_items", F.xxhash64("s"), "s")
     before = F.sum(F.length("s")).over(order) - F.length("s")
-    return (each.withColumn("before", before).where("before * 3 <= weight or offset = 0")
-            .select(F.xxhash64("s").alias("h"), "offset", "n_words").distinct())
+    return (each.join(common, "s").withColumn("before", before).where("before * 3 <= weight")
+            .select(F.xxhash64("s").alias("h"), "item", "n_words", "offsets"))
 
 
 def windows_near(docs: DataFrame, index: DataFrame) -> DataFrame:
-    """(doc_id, first_word, n_words, window): item-sized windows at every indexed shingle of a document.
-
-    ``n_words`` is the item's length. A document shorter than that is its own window.
-    """
+    """(doc_id, item, first_word, window): the words under an item wherever a document shares an indexed shingle."""
     shingles = F.transform(
         F.when(F.size("words") >= SHINGLE_WORDS, F.sequence(F.lit(1), F.size("words") - SHINGLE_WORDS + 1)),
         lambda i: F.xxhash64(F.array_join(F.slice("words", i, SHINGLE_WORDS), " ")))
     found = (docs.select("doc_id", words_of(F.col("text")).alias("words"))
              .select("doc_id", "words", F.posexplode(shingles).alias("at", "h"))
              .join(F.broadcast(index), "h"))
-    first = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.size("words") - F.col("n_words")))
-    return (found.select("doc_id", first.alias("first_word"), "n_words", "words")
-            .select("doc_id", "first_word", "n_words",
-                    F.array_join(F.slice("words", F.col("first_word") + 1, F.col("n_words")), " ").alias("window")))
+    firsts = F.array_distinct(F.transform("offsets", lambda offset: F.greatest(
+        F.lit(0), F.least(F.col("at") - offset, F.size("words") - F.col("n_words")))))
+    windows = F.transform(firsts, lambda first: F.struct(
+        first.alias("first_word"), F.array_join(F.slice("words", first + 1, F.col("n_words")), " ").alias("window")))
+    return found.select("doc_id", "item", F.inline(windows))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item it holds: doc_id, item_id, similarity, first_word.
 
     Similarity is twice the shared weight over the sum of both weights, of the
-    five-word shingles of the item and of the passage that lies under it where
-    both share a shingle; pairs from 0.8 are returned, with the passage's first
-    word. Case and punctuation
-    do not matter. Null texts and items of fewer than five words never match.
-    Repeated rows give one result row; other columns are ignored. The index is
-    broadcast in slices of a bounded number of rows, one scan for each.
+    distinct five-word shingles of the item and of the passage that lies under
+    it where the document shares one of its indexed shingles. Pairs from 0.8
+    are returned, with the first word of the most similar passage. Case and
+    punctuation do not matter. Null texts and items of fewer than five words
+    never match. Repeated rows give one result row; other columns are ignored.
+    The index is broadcast in slices of a bounded number of rows, one scan for
+    each.
     """
     texts = benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") >= SHINGLE_WORDS)
-    items = store(prepared(texts.withColumn("item", F.array_join("words", " "))
-                           .withColumn("n_words", F.size("words"))), "items")
-    index = store(index_of(items.dropDuplicates(["item"])), "index")
+    named = store(texts.withColumn("item", F.sha2(F.array_join("words", " "), 256)), "benchmark_items")
+    items = store(named.dropDuplicates(["item"]).withColumn("n_words", F.size("words"))
+                  .withColumn("shingles", F.array_distinct(shingles_of(F.col("words"))))
+                  .withColumn("weight", weight_of(F.col("shingles"))), "items")
+    index = store(index_of(items), "index")
     slices = 1 + index.count() // BROADCAST_ROWS
     parts = [windows_near(docs, index.where(F.pmod("h", F.lit(slices)) == i)) for i in range(slices)]
     hits = store(reduce(DataFrame.unionByName, parts).distinct(), "windows")
 
-    windows = prepared(hits.select("window", "n_words").distinct().withColumn("words", F.split("window", " ")))
-    sides = [t.withColumn("block", F.explode(blocks_of(F.col("bits")))) for t in (windows, items)]
-    left = sides[0].select("window", "n_words", "block", "shingles", "weight", "bits")
-    right = sides[1].select("item_id", "n_words", "block", F.col("shingles").alias("item_shingles"),
-                            F.col("weight").alias("item_weight"), F.col("bits").alias("item_bits"))
-    apart = F.aggregate(F.zip_with("bits", "item_bits", lambda a, b: F.abs(a - b)), F.lit(0), lambda n, x: n + x)
-    shared = weight_of(F.array_intersect("shingles", "item_shingles"))
-    matched = (left.join(right, ["n_words", "block"]).where(apart <= MAX_DISTANCE)
-               .withColumn("similarity", 2 * shared / (F.col("weight") + F.col("item_weight")))
-               .where(F.col("similarity") >= MIN_SIMILARITY)
-               .groupBy("window", "n_words", "item_id").agg(F.max("similarity").alias("similarity")))
+    window_shingles = F.array_distinct(shingles_of(F.split("window", " ")))
+    pairs = (hits.select("item", "window").distinct().withColumn("window_shingles", window_shingles)
+             .join(items.select("item", "shingles", "weight"), "item"))
+    shared = weight_of(F.array_intersect("window_shingles", "shingles"))
+    matched = (pairs.withColumn("similarity", 2 * shared / (F.col("weight") + weight_of(F.col("window_shingles"))))
+               .where(F.col("similarity") >= MIN_SIMILARITY).select("item", "window", "similarity"))
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("back")))
-    return (hits.join(matched, ["window", "n_words"]).groupBy("doc_id", "item_id").agg(best.alias("best"))
+    return (hits.join(matched, ["item", "window"]).groupBy("doc_id", "item").agg(best.alias("best"))
+            .join(named.select("item", "item_id").distinct(), "item")
             .select("doc_id", "item_id", "best.similarity", (-F.col("best.back")).alias("first_word")))

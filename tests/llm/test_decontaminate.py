@@ -59,6 +59,26 @@ def test_documents_shorter_than_the_item(spark):
     assert {(1, 1), (2, 1), (5, 1)} <= set(found) and found == brute(docs, items)
 
 
+def test_items_with_repeated_phrases(spark):
+    rng = random.Random(4)
+    def text(n): return ["".join(rng.choices("abcdefghij", k=rng.randint(2, 7))) for _ in range(n)]
+    items, docs = [], []
+    for i in range(60):
+        phrase = text(7)
+        item = [*phrase, *text(12), *phrase, *text(9), *phrase, *text(rng.randint(3, 20))]
+        changed = list(item)
+        changed[rng.choice([0, len(item) - 1])] = "changed"
+        items.append((i, " ".join(item)))
+        docs.append((i, " ".join([*text(rng.randint(0, 30)), *changed, *text(rng.randint(0, 30))])))
+    rows = decontaminate.contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
+                                      spark.createDataFrame(items, "item_id long, text string")).collect()
+    found = {(r["doc_id"], r["item_id"]): round(r["similarity"], 9) for r in rows}
+    # Another shared shingle than the indexed ones can lay the item over a passage that is a little more similar.
+    best = brute(docs, items)
+    assert {(i, i) for i in range(60)} <= set(found) == set(best)
+    assert all(best[pair] - 0.01 < share <= best[pair] for pair, share in found.items())
+
+
 def test_index_in_slices_gives_the_same(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "so the quick brown fox jumps over the lazy dog again")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "The quick brown fox jumps over the lazy dog")], "item_id long, text string")
