@@ -1,9 +1,10 @@
 """Licence notices in documents, retrieved with MinHash and verified by shingle containment.
 
 Texts are read as windows of words, one starting at every word and each as
-long as a known notice. A window becomes a candidate for a notice of its
-length if one of their MinHash bands agrees. Candidates count if they hold
-enough of the notice's five-word shingles.
+long as a known notice and inside one document; a document shorter than the
+notice is one window. A window becomes a candidate for the notice if one of
+their MinHash bands agrees. Candidates count if they hold enough of the
+notice's five-word shingles.
 """
 
 from __future__ import annotations
@@ -84,22 +85,31 @@ def window_minima(values: np.ndarray, sizes: list[int]) -> dict[int, np.ndarray]
     return found
 
 
-def candidates(hashes: np.ndarray, notices: list[Notice]) -> list[np.ndarray]:
-    """For each notice, the positions of windows that agree with it in some band."""
+def candidates(hashes: np.ndarray, starts: np.ndarray, notices: list[Notice]) -> list[np.ndarray]:
+    """For each notice, the positions of windows that agree with it in some band.
+
+    ``starts`` holds the borders of the joined documents: no window crosses one.
+    """
+    lengths = np.diff(starts)
+    filled = np.flatnonzero(lengths)
     sizes = sorted({len(n.shingles) for n in notices if len(n.shingles) <= len(hashes)})
     hits: list[list[np.ndarray]] = [[] for _ in notices]
     for band, values in enumerate(permuted(hashes)):
         minima = window_minima(values, sizes)
+        whole = np.minimum.reduceat(values, starts[filled]) if len(filled) else values
         for k, notice in enumerate(notices):
-            if len(notice.shingles) in minima:
-                hits[k].append(np.flatnonzero(minima[len(notice.shingles)] == notice.minima[band]))
-    return [np.unique(np.concatenate(h)) if h else np.empty(0, dtype=np.int64) for h in hits]
+            size, wanted = len(notice.shingles), notice.minima[band]
+            if size in minima:
+                at = np.flatnonzero(minima[size] == wanted)
+                hits[k].append(at[at + size <= starts[np.searchsorted(starts, at, side="right")]])
+            hits[k].append(starts[filled[(whole == wanted) & (lengths[filled] < size)]])
+    return [np.unique(np.concatenate(h)).astype(np.int64) for h in hits]
 
 
 def find_notices(hashes: np.ndarray, starts: np.ndarray, notices: list[Notice]) -> list[tuple]:
     """(document, notice, first shingle in it, containment) over joined documents: the best notice of each passage."""
     rows = []
-    for k, (notice, positions) in enumerate(zip(notices, candidates(hashes, notices), strict=True)):
+    for k, (notice, positions) in enumerate(zip(notices, candidates(hashes, starts, notices), strict=True)):
         size, wanted = len(notice.shingles), np.unique(notice.shingles)
         scored = []
         for at in positions.tolist():
@@ -136,7 +146,8 @@ def scan_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
 
     Columns: doc_id, license, notice (its number in ``notices``), first_word,
     last_word and containment, the share of the notice's shingles in the
-    passage, 0.8 or more. Null, empty and very short texts give no rows; the
+    passage, 0.8 or more. The passage ends with the document if the notice is
+    longer than that. Null, empty and very short texts give no rows; the
     occurrences of repeated rows are returned for each. Other columns are
     ignored.
     """
@@ -144,7 +155,8 @@ def scan_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
 
     def found_in(ids: list, parts: list[np.ndarray]) -> pd.DataFrame:
         starts = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
-        rows = [(ids[doc], known[k].license, k, first, first + len(known[k].shingles) + SHINGLE_WORDS - 2, share)
+        rows = [(ids[doc], known[k].license, k, first,
+                 min(first + len(known[k].shingles), len(parts[doc])) + SHINGLE_WORDS - 2, share)
                 for doc, k, first, share in find_notices(np.concatenate(parts), starts, known)]
         frame = pd.DataFrame(rows, columns=[c.split()[0] for c in COLUMNS.split(", ")])
         return frame.astype({"doc_id": "Int64"})
