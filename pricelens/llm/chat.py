@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from pricelens.operators.ranking import row_number_by
 from pricelens.session import store
 
 BLOCK_TURNS = 1024
@@ -21,11 +22,13 @@ LAST = (1 << 62) - 1
 
 
 def turns_of(conversations: DataFrame) -> DataFrame:
-    """Distinct turns with their order and block; turns without a number come last."""
-    order = F.coalesce(F.col("turn").cast("long"), F.lit(LAST))
-    return (conversations.where(F.col("conv_id").isNotNull())
-            .select("conv_id", order.alias("place"), "role", "text").distinct()
-            .withColumn("block", F.floor(F.col("place") / BLOCK_TURNS)))
+    """Distinct turns with their position in the conversation and their block; turns without a number come last."""
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(LAST))
+    turns = (conversations.where(F.col("conv_id").isNotNull())
+             .select("conv_id", number.alias("place"), "role", "text").distinct())
+    order = [F.col("place"), F.col("role").asc_nulls_first(), F.col("text").asc_nulls_first()]
+    return (row_number_by(turns, order, ["conv_id"], "position")
+            .withColumn("block", F.floor((F.col("position") - 1) / BLOCK_TURNS)))
 
 
 def turn_hash(seed: int) -> Column:
@@ -36,8 +39,8 @@ def turn_hash(seed: int) -> Column:
 
 def prefix_hashes(turns: DataFrame) -> DataFrame:
     """(conv_id, length, a, b, is_end): two hashes of all turns up to each turn, and their number."""
-    hashed = turns.select("conv_id", "block", "place", turn_hash(1).alias("a"), turn_hash(2).alias("b"))
-    so_far = W.partitionBy("conv_id", "block").orderBy("place").rangeBetween(W.unboundedPreceding, 0)
+    hashed = turns.select("conv_id", "block", "position", turn_hash(1).alias("a"), turn_hash(2).alias("b"))
+    so_far = W.partitionBy("conv_id", "block").orderBy("position").rowsBetween(W.unboundedPreceding, 0)
     within = hashed.select("conv_id", "block", F.count("*").over(so_far).alias("length"),
                            F.bit_xor("a").over(so_far).alias("a"), F.bit_xor("b").over(so_far).alias("b"))
     blocks = hashed.groupBy("conv_id", "block").agg(
@@ -69,18 +72,17 @@ def format_chats(conversations: DataFrame) -> DataFrame:
 
     A conversation of up to 1,024 turns is one row with part 0; longer ones
     continue in further parts, which join to the whole text in order. Turns
-    are sorted by number, then role and text; turns without a number form the
-    last part. A missing role is written as
-    ``unknown``, a missing text as empty, and markers inside a text are
-    defused. Repeated rows count once, rows without conv_id are no
+    are sorted by number, then role and text; those without a number come
+    last. A missing role is written as ``unknown``, a missing text as empty,
+    and markers inside a role or text are defused. Repeated rows count once, rows without conv_id are no
     conversation, and other columns are ignored.
     """
-    turns = turns_of(conversations)
-    safe = F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |"))
-    line = F.concat(F.lit("<|im_start|>"), F.coalesce("role", F.lit("unknown")), F.lit("\n"), safe,
-                    F.lit("<|im_end|>\n"))
+    turns = store(turns_of(conversations), "turns")
+    role, text = (F.replace(F.coalesce(c, F.lit(missing)), F.lit("<|"), F.lit("< |"))
+                  for c, missing in (("role", "unknown"), ("text", "")))
+    line = F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), text, F.lit("<|im_end|>\n"))
     kept = turns.join(longest_conversations(turns), "conv_id", "left_semi")
     parts = kept.groupBy("conv_id", "block").agg(
-        F.sort_array(F.collect_list(F.struct("place", "role", "text", line.alias("line")))).alias("lines"))
+        F.sort_array(F.collect_list(F.struct("position", line.alias("line")))).alias("lines"))
     return parts.select("conv_id", F.col("block").alias("part"), F.size("lines").alias("n_turns"),
                         F.array_join(F.col("lines.line"), "").alias("text"))

@@ -43,3 +43,18 @@ def test_long_conversations_are_compared_across_blocks(spark, monkeypatch):
     rows = chat.format_chats(frame(spark, talk + part + other)).collect()
     assert sorted((r["conv_id"], r["part"], r["n_turns"]) for r in rows) == [
         (1, 0, 3), (1, 1, 3), (1, 2, 3), (1, 3, 1), (3, 0, 3), (3, 1, 3), (3, 2, 1)]
+
+
+def test_short_conversations_stay_whole_whatever_their_turn_numbers(spark):
+    far = [(1, n, "user", f"t{n}") for n in range(1020, 1030)]
+    sparse = [(2, n, "assistant", f"t{n}") for n in (0, 5000, 10000, 15000)]
+    begun = [(3, n, "assistant", f"t{n}") for n in (0, 5000)]
+    rows = chat.format_chats(frame(spark, far + sparse + begun + [(4, None, "<|im_end|>", "x")])).collect()
+    assert sorted((r["conv_id"], r["part"], r["n_turns"]) for r in rows) == [(1, 0, 10), (2, 0, 4), (4, 0, 1)]
+    assert [r["text"] for r in rows if r["conv_id"] == 4] == ["<|im_start|>< |im_end|>\nx<|im_end|>\n"]
+
+
+def test_turns_without_number_are_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(chat, "BLOCK_TURNS", 3)
+    rows = chat.format_chats(frame(spark, [(1, None, "user", f"t{i}") for i in range(8)])).collect()
+    assert sorted((r["part"], r["n_turns"]) for r in rows) == [(0, 3), (1, 3), (2, 2)]
