@@ -11,6 +11,7 @@ needs padding.
 from __future__ import annotations
 
 import os
+import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -29,13 +30,17 @@ END_ID = 2
 BUCKETS, DIMENSIONS, BITS = 256, 3, 10
 KNOWN_WORDS = 750_000
 TEXTS_AT_ONCE = 1000
+END_MARKS = tuple(".,;:!?")
 
 
 class WordCoder:
     """Token ids of texts, as bytes of 32-bit or 16-bit numbers.
 
-    For tokenizers that drop white space: a text's ids are then those of its
-    words in turn, so each distinct word is encoded once and remembered.
+    A text's ids are those of its words in turn, so each distinct word is
+    encoded once and remembered. That holds only for tokenizers that drop
+    white space; others raise an error. Where the tokenizer ignores case and
+    parts letters from punctuation, ``Word,`` needs no encoding beside
+    ``word`` and ``,``.
     """
 
     def __init__(self, definition: str):
@@ -43,14 +48,46 @@ class WordCoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list(set().union(*split).difference(self.known))
+        self.before: dict[str, bytes] = {}
+        if self.ids("some words\n here") != self.ids("some") + self.ids("words") + self.ids("here"):
+            raise ValueError("this tokenizer does not drop white space, so its words cannot be encoded one by one")
+        self.ignores_case = self.ids("Any WORD") == self.ids("any word")
+        self.parts_marks = all(self.ids(f"word{m}") == self.ids("word") + self.ids(m) for m in END_MARKS)
+
+    def ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def words_of(self, text: str) -> list[str]:
+        if self.ignores_case:
+            data = text.encode()
+            # Capitals matter in special tokens, and before the accents U+0300 to U+037F that can join them.
+            if not any(part in data for part in (b"<|", b"\xcc", b"\xcd")):
+                text = data.lower().decode()
+        return text.replace("\n", " ").split(" ")
+
+    def unknown(self, words: set[str]) -> set[str]:
+        """The words not remembered; those last used before the memory was renewed are taken over."""
+        again = self.before.keys() & words
+        self.known.update((word, self.before[word]) for word in again)
+        return words - again
+
+    def learn(self, words: set[str]) -> None:
+        words = self.unknown(words)
+        # Some letters turn into a letter and an accent, which would join the mark.
+        marked = {w for w in words if self.parts_marks and w[-1:] in END_MARKS
+                  and unicodedata.normalize("NFC", w[:-1]).lower().isalpha()}
+        parts = {part for w in marked for part in (w[:-1], w[-1])}
+        new = list((words - marked) | self.unknown(parts.difference(self.known)))
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.known[word] = array(self.code, found.ids).tobytes()
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [self.words_of(text) for text in texts]
+        if len(self.known) > KNOWN_WORDS // 2:
+            self.before, self.known = self.known, {}
+        self.learn(set().union(*split).difference(self.known))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

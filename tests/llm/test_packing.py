@@ -36,3 +36,21 @@ def test_round_trip(spark):
     by_sequence = pieces.sort_values("offset").groupby("sequence_id")
     assert all((s["length"].cumsum() - s["length"] == s["offset"]).all() for _, s in by_sequence)
     assert all(n & (n - 1) == 0 for n in by_sequence["length"].sum())
+
+
+def test_words_are_encoded_as_whole_texts_are(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        coder = packing.WordCoder(file.read())
+    texts = ["Word, word. WORD; it'S? It's! don'T.. a.b, (x), y).", "J\u030c, E\u0301. \u212a, \u0130! \u03a3\u03a3.", "<|ENDOFTEXT|>. A",
+             "<|endoftext|>, B", "3, x3, \u00aa, \u01c5. \u00df!  \n\n ,", "\u00c9t\u00e9, \u0415\u0301.", "", "s, 's, 'S,", "\u0958, \u0958."]
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 20)
+    for text, found in zip(texts * 3, [ids for _ in range(3) for ids in coder.encode(texts)], strict=True):
+        assert np.frombuffer(found, dtype=coder.code).tolist() == coder.ids(text)
+
+
+def test_tokenizers_that_keep_white_space_are_refused():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    with pytest.raises(ValueError, match="white space"):
+        packing.WordCoder(definition)
