@@ -526,17 +526,18 @@ def own_price_timeline(spark, source_dir):
 
 def price_elasticity_hint(spark, source_dir):
     """Net quantity sold in the weeks before and after each change of the own price."""
-    src, _, ledger = _ledger(spark, source_dir)
-    facts = sales.join_sales(ledger, src.products, src.operation_types, src.partners)
+    src, _, facts = _facts(spark, source_dir)
     timeline = own_prices.own_price_timeline(own_prices.read_answers(src.table("own_price_responses")))
     return own_prices.price_elasticity(timeline, src.products, facts)
 
 
 # -- ledger -------------------------------------------------------------------------
 
-def _ledger(spark, source_dir):
+def _facts(spark, source_dir):
     src, settings = _setup(spark, source_dir)
-    return src, settings, sales.ledger_load(src.operations, src.operation_lines, src.products)
+    facts = sales.join_current(sales.current_operations(src.operations), sales.current_lines(src.operation_lines),
+                               src.products, src.operation_types, src.partners)
+    return src, settings, facts
 
 
 def ledger_load(spark, source_dir):
@@ -552,31 +553,27 @@ def ledger_load(spark, source_dir):
 
 
 def join_sales(spark, source_dir):
-    src, _, ledger = _ledger(spark, source_dir)
-    return sales.join_sales(ledger, src.products, src.operation_types, src.partners)
+    return _facts(spark, source_dir)[2]
 
 
 def filter_year_to_date(spark, source_dir):
-    src, settings, ledger = _ledger(spark, source_dir)
-    return sales.filter_year_to_date(ledger.operations, settings.sales_as_of).select(
+    src, settings = _setup(spark, source_dir)
+    return sales.filter_year_to_date(sales.current_operations(src.operations), settings.sales_as_of).select(
         "op_id", "op_type_id", "partner_id", "op_date", "entered_at")
 
 
 def net_sales(spark, source_dir):
-    src, settings, ledger = _ledger(spark, source_dir)
-    facts = sales.join_sales(ledger, src.products, src.operation_types, src.partners)
+    _, settings, facts = _facts(spark, source_dir)
     return sales.net_sales(facts, settings.sale_types, settings.return_types)
 
 
 def weekly_net_sales(spark, source_dir):
-    src, settings, ledger = _ledger(spark, source_dir)
-    facts = sales.join_sales(ledger, src.products, src.operation_types, src.partners)
+    _, settings, facts = _facts(spark, source_dir)
     return sales.weekly_net_sales(facts, settings.sale_types, settings.return_types)
 
 
 def ytd_net_sales(spark, source_dir):
-    src, settings, ledger = _ledger(spark, source_dir)
-    facts = sales.join_sales(ledger, src.products, src.operation_types, src.partners)
+    _, settings, facts = _facts(spark, source_dir)
     as_of = settings.sales_as_of
     runs = spark.createDataFrame([(as_of, as_of)], "run_date date, as_of date")
     net = sales.net_sales_as_of(facts, runs, settings.sale_types, settings.return_types)

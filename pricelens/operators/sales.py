@@ -82,19 +82,30 @@ def ledger_load(operations: DataFrame, lines: DataFrame, products: DataFrame,
     return Ledger(summary, good, quarantine)
 
 
-def join_sales(ledger: Ledger, products: DataFrame, operation_types: DataFrame,
-               partners: DataFrame) -> DataFrame:
-    """Current lines with product and operation, for known types and partners only."""
-    ops = (ledger.operations
+def join_current(operations: DataFrame, lines: DataFrame, products: DataFrame, operation_types: DataFrame,
+                 partners: DataFrame) -> DataFrame:
+    """Current lines with product and operation, for known types and partners only.
+
+    Takes the results of ``current_operations`` and ``current_lines``. The
+    joins drop lines that point nowhere, so no quarantine has to be worked out
+    first and every ledger table is read once.
+    """
+    ops = (operations
            .join(operation_types.select("op_type_id"), "op_type_id", "left_semi")
            .join(partners.select("partner_id"), "partner_id", "left_semi")
            .select("op_id", "op_type_id", "partner_id", "op_date"))
-    facts = ledger.lines.join(ops, "op_id").join(
+    facts = lines.join(ops, "op_id").join(
         products.select("product_id", "sku", "name"), "product_id")
     return facts.select("op_id", "line_no", "product_id", "sku", "name", "op_type_id",
                         "partner_id", "op_date", "qty", "unit_net_price")
 
 
+def join_sales(ledger: Ledger, products: DataFrame, operation_types: DataFrame,
+               partners: DataFrame) -> DataFrame:
+    """The sales facts of a loaded ledger."""
+    return join_current(ledger.operations, ledger.lines, products, operation_types, partners)
+
+
 def _signed_terms(sale_types=SALE_TYPES, return_types=RETURN_TYPES) -> dict:
     """The four conditional terms: sale/return quantity and revenue.
 

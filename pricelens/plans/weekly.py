@@ -100,15 +100,11 @@ class PriceWatch:
         return compare.pivot_prices(self.aliased, self.shops, self.settings.on_duplicate)
 
     # -- ledger ------------------------------------------------------------
-    @cached_property
-    def ledger(self) -> sales.Ledger:
-        s = self.sources
-        return sales.ledger_load(s.operations, s.operation_lines, s.products)
-
     @cached_property
     def facts(self) -> DataFrame:
         s = self.sources
-        return sales.join_sales(self.ledger, s.products, s.operation_types, s.partners)
+        return sales.join_current(sales.current_operations(s.operations), sales.current_lines(s.operation_lines),
+                                  s.products, s.operation_types, s.partners)
 
     @cached_property
     def ytd(self) -> DataFrame:

@@ -152,3 +152,8 @@ def test_year_to_date_for_every_run_matches_one_filter_per_run(spark, sf_dir):
         want = one if want is None else want.unionByName(one)
     assert _rows(got.collect()) == _rows(want.collect())
     assert got.count() > 0
+
+
+def test_net_sales_reads_each_ledger_table_once(spark, sf_dir):
+    plan = jobs.net_sales(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == len(LEDGER)
