@@ -55,3 +55,16 @@ def test_stored_tables(spark, data_root):
     titles = [tuple(r) for r in jobs.attach_sku(spark, small).collect()]
     products = [(r["product_id"], r["sku"], r["name"]) for r in spark.read.parquet(f"{small}/products.parquet").collect()]
     compare([tuple(r) for r in jobs.sku_mapping_repair(spark, small).collect()], by_hand(titles, products))
+
+
+def test_few_pairs_are_compared(spark):
+    """Made-up names from few words: nearly equal ones meet without the common words bringing all others along."""
+    rng = random.Random(5)
+    words = ["NERRAX", "ALORAX", "HUMANA", "DAILY", "BOTANIC", "SHAMPOO", "CREAM", "TABLETS", "FORTE", "NIGHT", "100ML", "50ML"]
+    names = sorted({" ".join(rng.sample(words, 5)) for _ in range(600)})
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    left, right = (similar_names.by_part(similar_names.names_of(df, "name"), 3) for _ in range(2))
+    met = left.select("key").join(right.select("key"), "key").count()
+    assert 3 * len(names) <= met < 0.05 * len(names) ** 2
+    best = similar_names.most_similar(*(similar_names.names_of(df, "name") for _ in range(2))).collect()
+    assert sorted(r["left_plain"] for r in best if r["similarity"] == 1) == sorted(n.replace(" ", "") for n in names)
