@@ -1,5 +1,9 @@
 """Page reading on small hand-written pages, including broken ones."""
 
+import gc
+
+import pandas as pd
+
 from pricelens.functions import html as reader
 
 LISTING = (
@@ -100,3 +104,21 @@ def test_garbage_does_not_fail():
     for junk in ["", "<<<>>>", "<table", "<!-- open comment", "\x00\x01 plain text"]:
         reader.read_page("offers", junk)
         reader.read_page("listing", junk)
+
+
+def test_pages_are_freed_as_soon_as_they_are_read():
+    gc.collect()
+    gc.disable()
+    try:
+        for kind, page in (("listing", LISTING), ("offers", OFFERS), ("own_search", OWN_SEARCH), ("sku_search", SKU)):
+            reader.read_page(kind, page)
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
+
+
+def test_what_was_read_leaves_in_small_parts():
+    pages = pd.DataFrame({**{name: range(1001) for name in reader.PASS_THROUGH}, "html": OFFERS}).assign(kind="offers")
+    parts = list(reader.read_page_batches([pages]))
+    assert max(map(len, parts)) <= reader.PAGES_AT_ONCE < len(pages)
+    assert [i for part in parts for i in part["page_id"]] == list(range(1001))
