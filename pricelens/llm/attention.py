@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 
@@ -129,60 +128,83 @@ class Scorer:
         return np.concatenate(own), np.concatenate(group)
 
 
-def add_rows(total: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
-    """``total[at] += rows`` with repeated places added up."""
+def add_up(at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct places of ``at`` and the sum of each one's rows."""
     order = np.argsort(at, kind="stable")
-    places, first = np.unique(at[order], return_index=True)
-    total[places] += np.add.reduceat(rows[order], first, axis=0)
+    sorted_at = at[order]
+    first = np.flatnonzero(np.append(True, sorted_at[1:] != sorted_at[:-1]))
+    return sorted_at[first], np.add.reduceat(rows[order], first, axis=0)
 
 
-def train(pieces: list[tuple[np.ndarray, np.ndarray]], counts: np.ndarray, steps: int = 360, rate: float = 0.15,
-          seed: int = 7) -> Model:
-    """Learn from pieces of text (see ``windows``) in ``steps`` steps; ``counts`` are all ids' counts in the corpus.
+class Training:
+    """A model while it learns; it starts from all ids' ``counts`` in the corpus.
 
     Ids that the texts lack keep a share of each mixed distribution in
     proportion to their count, and at least that of a single occurrence.
     """
-    rng = np.random.default_rng(seed)
-    size = len(counts)
-
-    def noise(*shape: int) -> np.ndarray:
-        return rng.normal(scale=shape[0] ** -0.5, size=shape).astype(np.float32)
-
-    common = ((counts + 1) / (counts + 1).sum()).astype(np.float32)[:, None]
-    found = common * np.exp(rng.normal(size=(size, TOPICS))).astype(np.float32)
-    found *= 1000 / found.sum(axis=0)
-
-    def mixture() -> np.ndarray:
-        held = 0.02 * found.sum(axis=0) + 1
-        return (found + held * common) / (found.sum(axis=0) + held)
-
-    model = Model(rng.normal(scale=0.3, size=(size + 1, WIDTH)).astype(np.float32), noise(WIDTH, WIDTH),
-                  noise(WIDTH, WIDTH), noise(WIDTH, WIDTH), np.zeros(CONTEXT + STEP, dtype=np.float32),
-                  noise(WIDTH, TOPICS), np.zeros(TOPICS, dtype=np.float32), mixture())
-    learned = ("embed", "query", "key", "value", "nearness", "gate", "gate_bias")
-    squares = {name: np.full_like(getattr(model, name), 1e-6) for name in learned}
-
-    def batches() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        while any(len(ids) for _, ids in pieces):
-            yield from windows([pieces[i] for i in rng.permutation(len(pieces))], model.pad_id)
-
-    for step, (ids, targets) in enumerate(islice(batches(), steps)):
-        change, shares = gradients(model, ids, targets)
-        for name, slope in change.items():
-            squares[name] += slope * slope
-            getattr(model, name)[...] += rate * slope / np.sqrt(squares[name])
-        known = targets >= 0
-        found *= np.float32(0.995)
-        add_rows(found, targets[known], shares[known])
-        if step % 4 == 3:
-            model.mixed = mixture()
-    model.mixed = mixture()
-    return model
-
-
-def gradients(model: Model, ids: np.ndarray, targets: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Slopes of the targets' mean log probability, and each mixed distribution's share in each target."""
+
+    LEARNED = ("embed", "query", "key", "value", "nearness", "gate", "gate_bias")
+
+    def __init__(self, counts: np.ndarray, seed: int = 7):
+        rng = np.random.default_rng(seed)
+        size = len(counts)
+
+        def noise(*shape: int) -> np.ndarray:
+            return rng.normal(scale=shape[0] ** -0.5, size=shape).astype(np.float32)
+
+        self.learned = 0  # ids learned from so far
+        self.common = ((counts + 1) / (counts + 1).sum()).astype(np.float32)[:, None]
+        self.found = self.common * np.exp(rng.normal(size=(size, TOPICS))).astype(np.float32)
+        self.found *= 1000 / self.found.sum(axis=0)
+        self.model = Model(rng.normal(scale=0.3, size=(size + 1, WIDTH)).astype(np.float32), noise(WIDTH, WIDTH),
+                           noise(WIDTH, WIDTH), noise(WIDTH, WIDTH), np.zeros(CONTEXT + STEP, dtype=np.float32),
+                           noise(WIDTH, TOPICS), np.zeros(TOPICS, dtype=np.float32), self.mixture())
+        self.squares = {name: np.full_like(getattr(self.model, name), 1e-6) for name in self.LEARNED}
+
+    def mixture(self) -> np.ndarray:
+        total = self.found.sum(axis=0)
+        held = 0.02 * total + 1
+        mixed = self.common * held
+        mixed += self.found
+        mixed /= total + held
+        return mixed
+
+    def learn(self, pieces: list[tuple[np.ndarray, np.ndarray]], rate: float = 0.15) -> None:
+        """Learn from each id of the pieces of text (see ``windows``) once."""
+        for step, (ids, targets) in enumerate(windows(pieces, self.model.pad_id)):
+            change, shares = gradients(self.model, ids, targets)
+            for name, (places, slope) in change.items():
+                squares, values = self.squares[name], getattr(self.model, name)
+                squares[places] += slope * slope
+                values[places] += rate * slope / np.sqrt(squares[places])
+            known = targets >= 0
+            # Early shares are guesses and fade, but the more was learned, the slower.
+            self.found *= np.float32(1 - 1 / (200 + self.learned / known.size))
+            places, total = add_up(targets[known], shares[known])
+            self.found[places] += total
+            self.learned += int(known.sum())
+            if step % 8 == 7:
+                self.model.mixed = self.mixture()
+        self.model.mixed = self.mixture()
+
+    def parts(self) -> list[np.ndarray]:
+        return [*(getattr(self.model, name) for name in self.LEARNED), *self.squares.values(), self.found]
+
+    def numbers(self) -> np.ndarray:
+        """All that was learned in one row, so that several learners' can be averaged."""
+        return np.concatenate([part.ravel() for part in self.parts()])
+
+    def go_on_from(self, numbers: np.ndarray, learned: int) -> None:
+        """Take over ``numbers`` learned from so many ids."""
+        at = 0
+        for part in self.parts():
+            part[...] = numbers[at:at + part.size].reshape(part.shape)
+            at += part.size
+        self.learned, self.model.mixed = learned, self.mixture()
+
+
+def gradients(model: Model, ids: np.ndarray, targets: np.ndarray) -> tuple[dict[str, tuple], np.ndarray]:
+    """Slopes of the targets' mean log probability, each with its places, and the mixed distributions' shares."""
     scale = np.float32(WIDTH ** -0.5)
     e = model.embed[ids]
     last = e[:, CONTEXT:]
@@ -206,9 +228,9 @@ def gradients(model: Model, ids: np.ndarray, targets: np.ndarray) -> tuple[dict[
     d_q, d_k = d_seen @ k * scale, d_seen.transpose(0, 2, 1) @ q
     d_e = d_k @ model.key.T + d_v @ model.value.T
     d_e[:, CONTEXT:] += d_state + d_q @ model.query.T
-    d_embed = np.zeros_like(model.embed)
-    add_rows(d_embed, ids.ravel(), d_e.reshape(-1, WIDTH))
     near = np.bincount(np.maximum(DISTANCE, 0).ravel(), weights=np.where(DISTANCE >= 0, d_seen.sum(axis=0), 0).ravel(),
                        minlength=CONTEXT + STEP).astype(np.float32)
-    return {"embed": d_embed, "query": outer(last, d_q), "key": outer(e, d_k), "value": outer(e, d_v),
-            "nearness": near, "gate": outer(state, up), "gate_bias": up.sum(axis=(0, 1))}, shares
+    whole = {"query": outer(last, d_q), "key": outer(e, d_k), "value": outer(e, d_v), "nearness": near,
+             "gate": outer(state, up), "gate_bias": up.sum(axis=(0, 1))}
+    return {"embed": add_up(ids.ravel(), d_e.reshape(-1, WIDTH)),
+            **{name: (slice(None), slope) for name, slope in whole.items()}}, shares

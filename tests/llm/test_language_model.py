@@ -64,6 +64,21 @@ def test_long_texts_are_scored_in_parts(vocabulary, monkeypatch):
     assert whole["score"][0] == pytest.approx(whole["score"][2])
 
 
+def test_network_learns_from_every_text(spark, vocabulary):
+    texts = made_up_texts(1500) + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    words = Counter(w for t in texts for w in (t or "").encode().split())
+    model = language_model.build_model(language_model.read_ranks(vocabulary), list(words.items()), len(texts))
+    scorer, some = model.scorer, [t.encode() for t in texts[:200]]
+    before = scorer.score(some)["score"].sum()
+    ids = sum(len(language_model.ids_of(scorer.encoding, w)) * n for w, n in words.items()) + len(texts)
+    assert [tasks for _, tasks in language_model.rounds_of(5)] == [1, 4]
+    network = language_model.learn_from(docs, spark.sparkContext.broadcast(model), model.network, 5)
+    assert network.learned == ids
+    scorer.follow(network.model)
+    assert scorer.score(some)["score"].sum() > before
+
+
 def test_counts_and_held_out_texts(spark, vocabulary):
     texts = made_up_texts(700) + [None, "", " \t\n", "UPPER upper Éa éa", "a\x0bb\x0cc d"]
     docs = spark.createDataFrame(list(enumerate(texts)) + [(None, "ka lo")], "doc_id long, text string")
