@@ -1,24 +1,23 @@
 """How the tokens of two tokenizers line up in every text.
 
 Both vocabularies cut the same bytes. Where a token of each ends at the same
-place, a group of both ends. Common ends are found by a galloping search: the
-shorter list of ends leads, and for each of them the longer list is searched
-in steps that double, then by halves. Texts are aligned in stretches that no
-token of either vocabulary crosses, and tasks remember stretches already seen.
+place, a group of both ends. Common ends are found by a galloping search: for
+each end of one list the other is searched in steps that double, then by
+halves. Texts are aligned in stretches that no token of either vocabulary
+crosses; new ones are aligned many at a time, and workers remember them.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
-from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 from hashlib import sha256
-from itertools import accumulate
+from itertools import chain, compress, count, pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 import tiktoken
 from pyspark import TaskContext
@@ -28,7 +27,10 @@ from tokenizers import Tokenizer
 
 from pricelens.session import store
 
-REMEMBERED = 900_000
+#: Stretches that a worker remembers; all workers of an executor share its memory.
+REMEMBERED = 300_000
+TEXTS_AT_ONCE = 200
+ALIGNED = ["row", "doc_id", "n_a", "n_b", "groups_sha256", "links"]
 SPACE_MARK = "▁"
 #: How the byte-level vocabulary's tokenizer cuts words before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,34 +39,27 @@ STRETCHES, ODD_SPACE = re.compile(r"[ \n]*[^ \n]+|[ \n]+"), re.compile(r"[^\S \n
 BOUNDARY = re.compile(r"(?<=\S)(?=[ \n])")
 
 
-def first_from(ends: list[int], wanted: int, start: int) -> int:
-    """Index of the first end at or after ``wanted``, from ``start`` on, in doubling steps and then by halves."""
-    step, low = 1, start
-    while start + step < len(ends) and ends[start + step] < wanted:
-        low, step = start + step, 2 * step
-    return bisect_left(ends, wanted, low, min(start + step + 1, len(ends)))
+def first_from(ends: np.ndarray, wanted: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Index of the first end at or after each wanted one, from its start on, in doubling steps and then by halves."""
+    ends = np.append(ends, np.iinfo(np.int64).max)
+    low = high = start
+    step = 1
+    while (before := ends[high] < wanted).any():
+        low, high = np.where(before, high + 1, low), np.where(before, np.minimum(high + step, len(ends) - 1), high)
+        step *= 2
+    while (low < high).any():
+        middle = (low + high) // 2
+        before = ends[middle] < wanted
+        low, high = np.where(before, middle + 1, low), np.where(before, high, middle)
+    return low
 
 
-def common_ends(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Index pairs (i, j) with ``a[i] == b[j]``, for strictly ascending ends."""
-    if len(a) > len(b):
-        return [(i, j) for j, i in common_ends(b, a)]
-    found, j = [], 0
-    for i, end in enumerate(a):
-        j = first_from(b, end, j)
-        if j == len(b):
-            break
-        if b[j] == end:
-            found.append((i, j))
-    return found
-
-
-def groups(a: list[int], b: list[int]) -> Iterator[tuple[slice, slice]]:
-    """The tokens of each side between consecutive common ends."""
-    i = j = 0
-    for next_i, next_j in common_ends(a, b):
-        yield slice(i, next_i + 1), slice(j, next_j + 1)
-        i, j = next_i + 1, next_j + 1
+def common_ends(a: Sequence[int], b: Sequence[int], start: Sequence[int] | None = None) -> list[tuple[int, int]]:
+    """Index pairs (i, j) with ``a[i] == b[j]``, for strictly ascending ends; j is sought from ``start[i]`` on."""
+    a, b = np.asarray(a, dtype=np.int64), np.asarray(b, dtype=np.int64)
+    j = first_from(b, a, np.zeros(len(a), dtype=np.int64) if start is None else np.asarray(start))
+    i = np.flatnonzero(np.append(b, -1)[j] == a)
+    return list(zip(i.tolist(), j[i].tolist(), strict=True))
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -108,60 +103,81 @@ class Aligner:
         self.second_bytes = [
             bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace(SPACE_MARK, " ").encode()
             for i, piece in enumerate(map(self.second.id_to_piece, range(self.second.vocab_size())))]
+        self.first_sizes = np.array([len(self.first_bytes.get(i, b"")) for i in range(max(self.first_bytes) + 1)])
+        self.second_sizes = np.array(list(map(len, self.second_bytes)))
         self.space = self.second.piece_to_id(SPACE_MARK)
+        # A token's code is even within a group and odd at its end; the second vocabulary's codes follow the first's.
+        self.second_codes = 2 * len(self.first_sizes)
+        self.shown = [b"%d%c" % (i, mark) for i in range(self.second_codes // 2) for mark in b",|"]
+        self.shown += [b"%d%c" % (i, mark) for i in range(len(self.second_bytes)) for mark in b",;"]
         self.forget()
 
     def forget(self) -> None:
+        """Start anew, with number 0 for all stretches that a vocabulary does not give back."""
         self.numbers: dict[str, int] = {}
-        self.shown: list[str | None] = []
-        self.sizes, self.links, self.bounds = array("q"), array("q"), array("q", [0])
-
-    def second_ids(self, stretch: str) -> list[int]:
-        """Pieces of a stretch as they are within a text: the tokenizer itself puts a space before what it is given."""
-        if stretch.startswith(" "):
-            return self.second.encode(stretch[1:], num_threads=1) or [self.space]
-        return self.second.encode(stretch, num_threads=1)[1:]
-
-    def learn(self, stretch: str) -> None:
-        self.numbers[stretch] = len(self.shown)
-        a, b = self.first.encode_ordinary(stretch), self.second_ids(stretch)
-        a_bytes, b_bytes = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        shown = None
-        if b"".join(a_bytes) == b"".join(b_bytes) == stretch.encode():
-            a_ends, b_ends = (list(accumulate(map(len, side))) for side in (a_bytes, b_bytes))
-            parts = [(a[x], b[y]) for x, y in groups(a_ends, b_ends)]
-            shown = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in parts)
-            self.links.extend(x[-1] << 32 | y[-1] for x, y in parts)
-        self.shown.append(shown)
-        self.sizes.extend((len(a), len(b)))
-        self.bounds.append(len(self.links))
-
-    def align(self, text: str | None) -> tuple[int, int, str, np.ndarray]:
-        """Numbers of tokens, digest of the groups, and the pairs of tokens that end together."""
-        none = 0, 0, "", np.empty(0, dtype=np.int64)
+        self.codes, self.bounds = array("i"), array("q", [0, 0])
+
+    def second_ids(self, stretches: list[str]) -> list[list[int]]:
+        """Pieces of stretches as they are within a text: the tokenizer itself puts a space before what it is given."""
+        found = self.second.encode([s.removeprefix(" ") for s in stretches], num_threads=1)
+        return [ids or [self.space] if s.startswith(" ") else ids[1:] for s, ids in zip(stretches, found, strict=True)]
+
+    def given_back(self, a: Iterable[int], b: Iterable[int], text: str) -> bool:
+        """Whether the tokens of both sides join to the text's bytes."""
+        return (b"".join(map(self.first_bytes.__getitem__, a)) == text.encode()
+                == b"".join(map(self.second_bytes.__getitem__, b)))
+
+    def learn(self, stretches: list[str]) -> None:
+        """Remember the codes of new stretches: of each group, the first vocabulary's tokens and then the second's."""
+        a, b = list(map(self.first.encode_ordinary, stretches)), self.second_ids(stretches)
+        if not self.given_back(chain.from_iterable(a), chain.from_iterable(b), "".join(stretches)):
+            self.numbers.update(dict.fromkeys(stretches, 0))
+            same = list(map(self.given_back, a, b, stretches))
+            stretches, a, b = (list(compress(side, same)) for side in (stretches, a, b))
+        if not stretches:
+            return
+        self.numbers.update(zip(stretches, count(len(self.bounds) - 1)))
+        a_sizes, b_sizes = (np.fromiter(map(len, side), np.int64, len(side)) for side in (a, b))
+        a, b = (np.fromiter(chain.from_iterable(side), np.int64) for side in (a, b))
+        a_ends, b_ends = np.cumsum(self.first_sizes[a]), np.cumsum(self.second_sizes[b])
+        start = np.repeat(np.cumsum(b_sizes) - b_sizes, a_sizes)
+        i, j = np.array(common_ends(a_ends, b_ends, start)).T
+        a_last, b_last = np.zeros(len(a), dtype=np.int64), np.zeros(len(b), dtype=np.int64)
+        a_last[i] = b_last[j] = 1
+        codes = np.empty(len(a) + len(b), dtype=np.int32)
+        codes[np.arange(len(a)) + np.append(0, j + 1)[np.cumsum(a_last) - a_last]] = 2 * a + a_last
+        codes[np.arange(len(b)) + (i + 1)[np.cumsum(b_last) - b_last]] = self.second_codes + 2 * b + b_last
+        self.bounds.frombytes((len(self.codes) + np.cumsum(a_sizes + b_sizes)).tobytes())
+        self.codes.frombytes(codes.tobytes())
+
+    def stretches(self, text: str | None) -> list[str]:
         if not text or SPACE_MARK in text:
-            return none
-        if len(self.shown) > REMEMBERED:
-            self.forget()
+            return []
         text = " " + text
-        stretches = BOUNDARY.split(text) if ODD_SPACE.search(text) else STRETCHES.findall(text)
-        found = list(map(self.numbers.get, stretches))
-        if None in found:
-            for i, stretch in enumerate(stretches):
-                if found[i] is None:
-                    if stretch not in self.numbers:
-                        self.learn(stretch)
-                    found[i] = self.numbers[stretch]
-        shown = list(map(self.shown.__getitem__, found))
-        if None in shown:
-            return none
-        numbers = np.array(found)
+        return BOUNDARY.split(text) if ODD_SPACE.search(text) else STRETCHES.findall(text)
+
+    def align(self, texts: list[str | None]) -> list[pa.Array]:
+        """For each text: its tokens under both vocabularies, digest of the groups, pairs of tokens that end together."""
+        if len(self.numbers) > REMEMBERED:
+            self.forget()
+        split = list(map(self.stretches, texts))
+        self.learn(list(set().union(*split).difference(self.numbers)))
+        found = [list(map(self.numbers.__getitem__, stretches)) for stretches in split]
+        found = [[] if 0 in numbers else numbers for numbers in found]
+        numbers = np.fromiter(chain.from_iterable(found), np.int64)
         bounds = np.frombuffer(self.bounds, dtype=np.int64)
         sizes = bounds[numbers + 1] - bounds[numbers]
-        places = np.arange(sizes.sum()) + np.repeat(bounds[numbers] - np.cumsum(sizes) + sizes, sizes)
-        n_a, n_b = np.frombuffer(self.sizes, dtype=np.int64).reshape(-1, 2)[numbers].sum(axis=0)
-        links = np.frombuffer(self.links, dtype=np.int64)[places]
-        return int(n_a), int(n_b), sha256(";".join(shown).encode()).hexdigest(), links
+        ends = np.append(0, np.cumsum(sizes))
+        codes = np.frombuffer(self.codes, dtype=np.int32)[np.arange(ends[-1]) + np.repeat(bounds[numbers] - ends[:-1], sizes)]
+        ends = ends[np.cumsum([0, *map(len, found)])]
+
+        is_first, is_last = codes < self.second_codes, codes % 2 == 1
+        n_first, n_links = (np.append(0, np.cumsum(chosen))[ends] for chosen in (is_first, is_first & is_last))
+        a, b = codes[is_first & is_last].astype(np.int64), codes[~is_first & is_last].astype(np.int64)
+        shown = [b"".join(map(self.shown.__getitem__, codes[x:y].tolist())) for x, y in pairwise(ends)]
+        return [pa.array(np.diff(n_first)), pa.array(np.diff(ends - n_first)),
+                pa.array([sha256(groups[:-1]).hexdigest() if groups else "" for groups in shown], pa.string()),
+                pa.ListArray.from_arrays(n_links.astype(np.int32), a // 2 << 32 | (b - self.second_codes) // 2)]
 
 
 def align_tokens(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
@@ -179,16 +195,17 @@ def align_tokens(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabularies)
 
-    def align(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            aligner = shared.value.aligner
-            rows = [aligner.align(text) for text in batch["text"]]
-            found = pd.DataFrame(rows, columns=["n_a", "n_b", "groups_sha256", "links"])
-            yield found.assign(row=row + np.arange(len(batch)), doc_id=batch["doc_id"].astype("Int64").to_numpy())
-            row += len(batch)
-
-    aligned = store(docs.select("doc_id", "text").mapInPandas(
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                found = shared.value.aligner.align(part.column("text").to_pylist())
+                rows = pa.array(np.arange(row, row + part.num_rows))
+                yield pa.RecordBatch.from_arrays([rows, part.column("doc_id"), *found], names=ALIGNED)
+                row += part.num_rows
+
+    aligned = store(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         align, "row long, doc_id long, n_a long, n_b long, groups_sha256 string, links array<long>"), "aligned")
     links = aligned.select("row", F.explode("links").alias("pair"))
     second = F.col("pair").bitwiseAND(0xFFFFFFFF)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from hashlib import sha256
 
@@ -88,3 +89,14 @@ def test_equals_whole_texts(spark, files):
 def test_empty_table(spark, files):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.align_tokens(none, alignment.Vocabularies.read(*files)).count() == 0
+
+
+def test_remembered_stretches_need_little_memory(files):
+    aligner = alignment.Vocabularies.read(*files).aligner
+    rng = random.Random(7)
+    words = {"".join(rng.choices("etaoinshr", k=9)) for _ in range(20_000)}
+    tracemalloc.start()
+    aligner.align([" ".join(words)])
+    used, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert used / len(words) * alignment.REMEMBERED < 120_000_000
