@@ -11,6 +11,7 @@ needs padding.
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
@@ -22,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from pricelens.session import store
 
@@ -30,7 +32,12 @@ END_ID = 2
 BUCKETS, DIMENSIONS, BITS = 256, 3, 10
 KNOWN_WORDS = 750_000
 TEXTS_AT_ONCE = 1000
-END_MARKS = tuple(".,;:!?")
+END_MARKS = frozenset(".,;:!?")
+SMALL_LETTERS = re.compile("[a-zß-öø-ÿ]+")
+#: How byte-level models write these letters.
+BYTE_LETTERS = {code: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code))[0][0]
+                for code in range(ord("ß"), ord("ÿ") + 1)} | {code: chr(code) for code in range(128)}
+SAMPLE_WORDS = ("a", "some", "words", "uncharacteristically", "größe", "àéîõüÿ", "señor")
 
 
 class WordCoder:
@@ -40,7 +47,8 @@ class WordCoder:
     encoded once and remembered. That holds only for tokenizers that drop
     white space; others raise an error. Where the tokenizer ignores case and
     parts letters from punctuation, ``Word,`` needs no encoding beside
-    ``word`` and ``,``.
+    ``word`` and ``,``. Where it hands small Latin letters to its model as they
+    are, byte by byte, words of them skip its other steps.
     """
 
     def __init__(self, definition: str):
@@ -51,12 +59,19 @@ class WordCoder:
         self.before: dict[str, bytes] = {}
         if self.ids("some words\n here") != self.ids("some") + self.ids("words") + self.ids("here"):
             raise ValueError("this tokenizer does not drop white space, so its words cannot be encoded one by one")
+        self.model = self.tokenizer.model
+        self.keeps_letters = all(self.letter_ids(w) == array(self.code, self.ids(w)).tobytes() for w in SAMPLE_WORDS)
         self.ignores_case = self.ids("Any WORD") == self.ids("any word")
         self.parts_marks = all(self.ids(f"word{m}") == self.ids("word") + self.ids(m) for m in END_MARKS)
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def letter_ids(self, word: str) -> bytes:
+        """Ids of a word of small letters, straight from the tokenizer's model."""
+        found = self.model.tokenize(word if word.isascii() else word.translate(BYTE_LETTERS))
+        return array(self.code, [token.id for token in found]).tobytes()
+
     def words_of(self, text: str) -> list[str]:
         if self.ignores_case:
             data = text.encode()
@@ -78,6 +93,10 @@ class WordCoder:
                   and unicodedata.normalize("NFC", w[:-1]).lower().isalpha()}
         parts = {part for w in marked for part in (w[:-1], w[-1])}
         new = list((words - marked) | self.unknown(parts.difference(self.known)))
+        if self.keeps_letters:
+            plain = set(filter(SMALL_LETTERS.fullmatch, new))
+            self.known.update(zip(plain, map(self.letter_ids, plain), strict=True))
+            new = [word for word in new if word not in plain]
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.known[word] = array(self.code, found.ids).tobytes()
         for word in marked:

@@ -23,6 +23,24 @@ def test_sequences_are_full_or_powers_of_two():
     assert lengths == [16, 16, 16, 16, 16, 16, 2, 1]
 
 
+def test_plain_words_go_straight_to_the_model():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        coder = packing.WordCoder(file.read())
+    tokenizer, encoded = coder.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, words, **options):
+            encoded.extend(words)
+            return tokenizer.encode_batch_fast(words, **options)
+
+    coder.tokenizer = Watched()
+    text = "Größe und señorita, uncharacteristically déjàvu. x2 ªb µm ÷ ñÿþðæøå don't"
+    (ids,) = coder.encode([text])
+    assert np.frombuffer(ids, dtype=coder.code).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert set(encoded) == {",", ".", "x2", "ªb", "µm", "÷", "don't"}
+
+
 def test_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["Tabs\tand odd spaces,  it's  fine.", "É é <|endoftext|>x İ ß ΑΣ", "", "a " * 500, "1234 ...!? ''s"]
