@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -32,7 +34,8 @@ END_ID = 2
 BUCKETS, DIMENSIONS, BITS = 256, 3, 10
 KNOWN_WORDS = 750_000
 TEXTS_AT_ONCE = 1000
-END_MARKS = frozenset(".,;:!?")
+#: Marks that can end a word. An apostrophe can belong to what follows it.
+END_MARKS = string.punctuation.replace("'", "")
 SMALL_LETTERS = re.compile("[a-zß-öø-ÿ]+")
 #: How byte-level models write these letters.
 BYTE_LETTERS = {code: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code))[0][0]
@@ -46,8 +49,8 @@ class WordCoder:
     A text's ids are those of its words in turn, so each distinct word is
     encoded once and remembered. That holds only for tokenizers that drop
     white space; others raise an error. Where the tokenizer ignores case and
-    parts letters from punctuation, ``Word,`` needs no encoding beside
-    ``word`` and ``,``. Where it hands small Latin letters to its model as they
+    parts letters from punctuation, ``Word...`` needs no encoding beside
+    ``word`` and ``...``. Where it hands small Latin letters to its model as they
     are, byte by byte, words of them skip its other steps.
     """
 
@@ -62,7 +65,7 @@ class WordCoder:
         self.model = self.tokenizer.model
         self.keeps_letters = all(self.letter_ids(w) == array(self.code, self.ids(w)).tobytes() for w in SAMPLE_WORDS)
         self.ignores_case = self.ids("Any WORD") == self.ids("any word")
-        self.parts_marks = all(self.ids(f"word{m}") == self.ids("word") + self.ids(m) for m in END_MARKS)
+        self.parts_marks = all(self.ids(f"word{m}") == self.ids("word") + self.ids(m) for m in (*END_MARKS, END_MARKS))
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -89,18 +92,22 @@ class WordCoder:
     def learn(self, words: set[str]) -> None:
         words = self.unknown(words)
         # Some letters turn into a letter and an accent, which would join the mark.
-        marked = {w for w in words if self.parts_marks and w[-1:] in END_MARKS
-                  and unicodedata.normalize("NFC", w[:-1]).lower().isalpha()}
-        parts = {part for w in marked for part in (w[:-1], w[-1])}
-        new = list((words - marked) | self.unknown(parts.difference(self.known)))
+        marked = {}
+        for word in words if self.parts_marks else ():
+            letters = word.rstrip(END_MARKS)
+            # Some letters turn into a letter and an accent, which would join the mark.
+            if len(letters) < len(word) and unicodedata.normalize("NFC", letters).lower().isalpha():
+                marked[word] = letters, word[len(letters):]
+        parts = set(chain.from_iterable(marked.values()))
+        new = list((words - marked.keys()) | self.unknown(parts.difference(self.known)))
         if self.keeps_letters:
             plain = set(filter(SMALL_LETTERS.fullmatch, new))
             self.known.update(zip(plain, map(self.letter_ids, plain), strict=True))
             new = [word for word in new if word not in plain]
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.known[word] = array(self.code, found.ids).tobytes()
-        for word in marked:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
+        for word, (letters, marks) in marked.items():
+            self.known[word] = self.known[letters] + self.known[marks]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self.words_of(text) for text in texts]

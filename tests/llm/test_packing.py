@@ -35,10 +35,10 @@ def test_plain_words_go_straight_to_the_model():
             return tokenizer.encode_batch_fast(words, **options)
 
     coder.tokenizer = Watched()
-    text = "Größe und señorita, uncharacteristically déjàvu. x2 ªb µm ÷ ñÿþðæøå don't"
+    text = "Größe### Größe*** und señorita, uncharacteristically déjàvu. x2 ªb µm ÷ ñÿþðæøå don't"
     (ids,) = coder.encode([text])
     assert np.frombuffer(ids, dtype=coder.code).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
-    assert set(encoded) == {",", ".", "x2", "ªb", "µm", "÷", "don't"}
+    assert set(encoded) == {"###", "***", ",", ".", "x2", "ªb", "µm", "÷", "don't"}
 
 
 def test_round_trip(spark):
