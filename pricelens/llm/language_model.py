@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm import attention
-from pricelens.session import store
+from pricelens.session import small_batches, store
 
 KNOWN_WORDS = 300_000
 #: Words that one task learns from; every round of learning has so many times the tasks of the one before.
@@ -178,6 +178,7 @@ class TextScorer:
     def forget(self) -> None:
         """Start from the model's known words alone."""
         known = self.model
+        self.numbers = {}  # frees the old ones before as many are made anew
         self.numbers = {word: number for number, word in enumerate(known.words, 1)}
         self.ids, self.nodes, self.bounds, self.counts = known.ids[:], known.nodes[:], known.bounds[:], known.counts[:]
 
@@ -318,10 +319,9 @@ def learn_from(texts: DataFrame, model: Broadcast[LanguageModel], network: atten
 
         def learn(batches: Iterable[pd.DataFrame], start: Broadcast = start) -> Iterator[pd.DataFrame]:
             own, scorer, kept = deepcopy(start.value), model.value.scorer, []
-            for batch in batches:
-                for pieces in scorer.pieces(batch["text"]):
-                    own.learn(pieces)
-                    kept = kept + pieces if own.learned < ENOUGH_IDS else []
+            for pieces in scorer.pieces(text for batch in batches for text in batch["text"]):
+                own.learn(pieces)
+                kept = kept + pieces if own.learned < ENOUGH_IDS else []
             if ids := own.learned - start.value.learned:
                 for _ in range(ENOUGH_IDS // own.learned if kept else 0):
                     own.learn(kept)
@@ -376,7 +376,9 @@ def score_texts(docs: DataFrame, vocabulary_file: str, known_words: int = KNOWN_
     known = build_model(read_ranks(vocabulary_file), words, texts)
     model, network = spark.sparkContext.broadcast(known), known.network
     del known, words  # the broadcast copy is enough
-    network = spark.sparkContext.broadcast(learn_from(learned, model, network, -(-tokens // WORDS_A_LEARNER)).model)
+    with small_batches(spark):
+        network = learn_from(learned, model, network, -(-tokens // WORDS_A_LEARNER))
+    network = spark.sparkContext.broadcast(network.model)
 
     def score(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         row = TaskContext.get().partitionId() << 33
@@ -389,9 +391,10 @@ def score_texts(docs: DataFrame, vocabulary_file: str, known_words: int = KNOWN_
                                                         row=row + np.arange(len(some)))
                 row += len(some)
 
-    scored = store(docs.select("doc_id", F.col("text").cast("binary")).mapInPandas(
-        score, "row long, doc_id long, n_words long, n_known long, log_counts double, score double, "
-               "others array<string>"), "scored")
+    with small_batches(spark):
+        scored = store(docs.select("doc_id", F.col("text").cast("binary")).mapInPandas(
+            score, "row long, doc_id long, n_words long, n_known long, log_counts double, score double, "
+                   "others array<string>"), "scored")
     rare = (scored.select("row", F.explode("others").alias("word"))
             .join(counts.where(F.col("n") < least), "word")
             .groupBy("row").agg(F.count(F.lit(1)).alias("rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare")))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pricelens import session
 from pricelens.llm import attention, language_model
 
 SYLLABLES = [["ka", "lo", "mi", "ren", "to"], ["ich", "ung", "ver", "sch", "au"]]
@@ -103,6 +104,35 @@ def test_counts_and_held_out_texts(spark, vocabulary):
     assert sum(r["score"] for r in unseen) > sum(r["base_score"] for r in unseen)
 
 
+def test_texts_reach_python_in_small_batches(spark, vocabulary, monkeypatch):
+    key, rows = "spark.sql.execution.arrow.maxRecordsPerBatch", {}
+    own = spark.conf.get(key)
+
+    def watched(table, name):
+        rows[name] = int(spark.conf.get(key))
+        return session.store(table, name)
+
+    monkeypatch.setattr(language_model, "store", watched)
+    docs = spark.createDataFrame(list(enumerate(made_up_texts(50))), "doc_id long, text string")
+    spark.conf.set(key, "10000")
+    try:
+        assert language_model.score_texts(docs, vocabulary).count() == 50
+        assert rows["learned"] <= 1000 and rows["scored"] <= 1000
+        assert spark.conf.get(key) == "10000"
+    finally:
+        spark.conf.set(key, own)
+
+
+def test_batches_of_long_texts_hold_few_rows(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield batch.assign(n=len(batch))[["n"]]
+
+    texts = spark.range(0, 100, 1, 1).selectExpr("repeat('long text ', 100000) text")
+    with session.small_batches(spark):
+        assert max(r["n"] for r in texts.mapInPandas(sizes, "n long").collect()) < 20
+
+
 def test_empty_table(spark, vocabulary):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert language_model.score_texts(none, vocabulary).count() == 0
